@@ -1,4 +1,4 @@
--- Sessions: auth ids with exactly one start and one finish line (DuckDB dialect).
+-- Sessions with their finish message (fm): auth ids with exactly one start and one finish line (DuckDB dialect).
 WITH l AS (
   SELECT user_id, message,
          CASE WHEN regexp_full_match(log_timestamp, '[A-Z][a-z]{2} [0-9]{1,2}, [0-9]{4} @ [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
@@ -34,5 +34,6 @@ SELECT s.auth_id, s.ts, s.user_id,
             THEN CASE WHEN regexp_matches(f.message, 'Android \d+; (.*?),') THEN regexp_extract(f.message, 'Android \d+; (.*?),', 1) END
             ELSE CASE WHEN regexp_matches(f.message, 'iOS \d+(?:\.\d+)*;\s([^,)]+)') THEN regexp_extract(f.message, 'iOS \d+(?:\.\d+)*;\s([^,)]+)', 1) END END AS phone_versions,
        CAST(hour(s.ts) AS INTEGER) AS hour_of_timestamp,
-       date_diff('microsecond', s.ts, f.ts) / 1e6 AS session_duration
+       date_diff('microsecond', s.ts, f.ts) / 1e6 AS session_duration,
+       f.message AS fm
 FROM s JOIN f USING (auth_id)
