@@ -55,3 +55,39 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or os.path.isabs(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Pandas-function stages run this package's code on executors; the
+    package is zipped on the driver and distributed with ``addPyFile``,
+    the same as passing it with ``--py-files``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="loginrisk-code-")) / "loginrisk.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in root.rglob("*.py"):
+            z.write(f, Path("loginrisk") / f.relative_to(root))
+    spark.sparkContext.addPyFile(str(target))
+    _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used where one intermediate result feeds several branches of a plan
+    (fitted models, model inputs), so it is neither recomputed per branch
+    nor lost with an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
