@@ -37,6 +37,10 @@ _SHARED = {
     "scalers": ("operators/standardize.sql", None),
     "pending_actions": ("operators/pending_dedup.sql", None),
     "flag_sample": ("operators/sample_flagged_users.sql", None),
+    "cluster_values": ("operators/cluster_values.sql", None),
+    "kmeans_rows": ("operators/kmeans_assignment.sql", None),
+    "series_data": ("operators/series_rows.sql", None),
+    "series_layout_rel": ("operators/series_layout.sql", None),
 }
 _ORDER = list(_SHARED)
 
