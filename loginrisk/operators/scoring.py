@@ -154,7 +154,7 @@ def score_actions(actions: DataFrame, fm: FittedModels, det: Detector,
     modelled = actions.join(fm.users().withColumn("_m", F.lit(True)), "user_id", "left")
     out = modelled.join(totals, "action_id", "left")
     prediction = F.when(F.col("_m").isNull(), F.lit(config.NO_MODEL)).otherwise(risk_verdict(det))
-    cols = [c for c in ("action_id", "auth_id", "user_id", "event_time") if c in actions.columns]
+    cols = [c for c in ("action_id", "auth_id", "user_id", "event_time", "received_at") if c in actions.columns]
     return out.select(F.lit(det.name).alias("detector"), *cols,
                       F.when(F.col("_m").isNotNull(), F.col("score")).alias("score"), prediction.alias("prediction"))
 

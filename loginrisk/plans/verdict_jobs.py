@@ -123,17 +123,10 @@ def comparison_figures(current: DataFrame, settings: DataFrame) -> dict[str, Dat
     }
 
 
-def comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary row per configured detector.
-
-    The latest verdicts are written once to a shared table; every figure is
-    computed from that table on its own, and a figure that fails leaves
-    NULLs (counts 0) while the others are kept. Each figure has at most one
-    row per detector.
-    """
-    cfg = tables.read_settings(spark, data_dir)
+def comparison_report_of(spark: SparkSession, past: DataFrame, cfg: DataFrame) -> DataFrame:
+    """Comparison report over a verdict store (see ``comparison_report``)."""
     names = st.detector_names(cfg)
-    shared = runtime.write_table(_current(spark, data_dir), runtime.run_dir(spark, "comparison_verdicts"),
+    shared = runtime.write_table(verdicts.current_verdicts(past), runtime.run_dir(spark, "comparison_verdicts"),
                                  sort_within=["detector", "user_id"])
     results = {}
     for key, fig in comparison_figures(shared, cfg).items():
@@ -142,3 +135,14 @@ def comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
         except Exception:
             results[key] = None
     return spark.createDataFrame(cmp.comparison_report(results, names), REPORT_SCHEMA)
+
+
+def comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per configured detector.
+
+    The latest verdicts are written once to a shared table; every figure is
+    computed from that table on its own, and a figure that fails leaves
+    NULLs (counts 0) while the others are kept. Each figure has at most one
+    row per detector.
+    """
+    return comparison_report_of(spark, tables.read_past_verdicts(spark, data_dir), tables.read_settings(spark, data_dir))
