@@ -28,6 +28,7 @@ _SHARED = {
     "metric_rows": (None, "SELECT * FROM current_verdicts WHERE prediction IN ('valid', 'need_second_check', 'invalid')"),
     "confusion": ("operators/confusion_matrix.sql", None),
     "eligible": ("operators/eligible_sessions.sql", None),
+    "session_features_rel": ("operators/session_features.sql", None),
     "user_consistency_rel": ("operators/user_consistency.sql", None),
     "pr_curve": ("operators/precision_recall_curve.sql", None),
     "user_f1": ("operators/user_weighted_f1.sql", None),
