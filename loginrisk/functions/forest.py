@@ -53,36 +53,53 @@ def _sample(rng: np.random.Generator, counts: np.ndarray, psi: int) -> np.ndarra
     return rng.multivariate_hypergeometric(counts, psi)
 
 
-def _grow_numeric(rng, values, counts, depth, limit, cuts, nodes):
-    """Grow one tree over (values, counts); appends (cut, left, right) nodes, returns node id."""
-    size = int(counts.sum())
-    present = values[counts > 0]
-    if depth >= limit or size <= 1 or present.min() == present.max():
-        nodes.append((np.nan, -1, -1, depth + float(avg_path(size))))
-        return len(nodes) - 1
-    cut = rng.uniform(present.min(), present.max())
-    me = len(nodes)
-    nodes.append(None)
-    left_mask = values <= cut
-    left = _grow_numeric(rng, values, np.where(left_mask, counts, 0), depth + 1, limit, cuts, nodes)
-    right = _grow_numeric(rng, values, np.where(left_mask, 0, counts), depth + 1, limit, cuts, nodes)
-    nodes[me] = (cut, left, right, np.nan)
-    cuts.append(cut)
-    return me
+def _grow_numeric_forest(rng, samples: np.ndarray, limit: int):
+    """Grow all trees level by level; ``samples`` is (trees, psi), each row sorted.
 
+    Returns the internal cuts and, per tree, its leaves as (upper bound,
+    path length) with leaves covering (lower, upper] on the number line.
+    """
+    n_trees, psi = samples.shape
+    cols = np.arange(psi)
+    t = np.arange(n_trees)
+    lo = np.zeros(n_trees, dtype=int)
+    hi = np.full(n_trees, psi)
+    upper = np.full(n_trees, np.inf)
+    depth = 0
+    cuts, leaf_tree, leaf_upper, leaf_h = [], [], [], []
+    while len(t):
+        size = hi - lo
+        vmin, vmax = samples[t, lo], samples[t, hi - 1]
+        leaf = (depth >= limit) | (size <= 1) | (vmin == vmax)
+        if leaf.any():
+            leaf_tree.append(t[leaf])
+            leaf_upper.append(upper[leaf])
+            leaf_h.append(depth + avg_path(size[leaf]))
+        go = ~leaf
+        t, lo, hi, upper, vmin, vmax = t[go], lo[go], hi[go], upper[go], vmin[go], vmax[go]
+        if not len(t):
+            break
+        cut = rng.uniform(vmin, vmax)
+        inside = (cols[None, :] >= lo[:, None]) & (cols[None, :] < hi[:, None])
+        mid = lo + np.sum(inside & (samples[t] <= cut[:, None]), axis=1)
+        cuts.append(cut)
+        t = np.concatenate([t, t])
+        lo, hi = np.concatenate([lo, mid]), np.concatenate([mid, hi])
+        upper = np.concatenate([cut, upper])
+        depth += 1
+    cuts = np.concatenate(cuts) if cuts else np.array([], dtype=float)
+    lt, lu, lh = np.concatenate(leaf_tree), np.concatenate(leaf_upper), np.concatenate(leaf_h)
+    trees = []
+    for k in range(n_trees):
+        m = lt == k
+        order = np.argsort(lu[m], kind="stable")
+        trees.append((lu[m][order], lh[m][order]))
+    return cuts, trees
 
-def _path_numeric(nodes, x: np.ndarray) -> np.ndarray:
-    cut = np.array([n[0] for n in nodes])
-    left = np.array([n[1] for n in nodes])
-    right = np.array([n[2] for n in nodes])
-    leaf = np.array([n[3] for n in nodes])
-    at = np.zeros(len(x), dtype=int)
-    while True:
-        inner = left[at] >= 0
-        if not inner.any():
-            return leaf[at]
-        go_left = x <= cut[at]
-        at = np.where(inner, np.where(go_left, left[at], right[at]), at)
+
+def _path_numeric(tree, x: np.ndarray) -> np.ndarray:
+    bounds, h = tree
+    return h[np.searchsorted(bounds, x, side="left")]
 
 
 def fit_numeric(values: np.ndarray, counts: np.ndarray, n_trees: int, max_samples: int,
@@ -92,22 +109,23 @@ def fit_numeric(values: np.ndarray, counts: np.ndarray, n_trees: int, max_sample
     psi = min(max_samples, n)
     limit = int(np.ceil(np.log2(max(psi, 2))))
     rng = np.random.default_rng(seed)
-    trees, all_cuts = [], []
-    for _ in range(n_trees):
-        nodes: list = []
-        _grow_numeric(rng, values, _sample(rng, counts, psi), 0, limit, all_cuts, nodes)
-        trees.append(nodes)
-    cuts = np.unique(np.array(all_cuts, dtype=float))
+    order = np.argsort(values, kind="stable")
+    values, counts = values[order].astype(float), counts[order]
+    samples = np.stack([np.repeat(values, _sample(rng, counts, psi)) for _ in range(n_trees)])
+    all_cuts, trees = _grow_numeric_forest(rng, samples, limit)
+    cuts = np.unique(all_cuts)
     reps = np.append(cuts, cuts[-1] + 1.0) if len(cuts) else np.array([values[0]], dtype=float)
     norm = float(avg_path(psi)) if psi > 1 else 1.0
 
     def score(x):
-        h = np.mean([_path_numeric(t, x) for t in trees], axis=0)
+        h = np.mean([_path_numeric(tr, x) for tr in trees], axis=0)
         return -np.power(2.0, -h / norm)
 
-    s_train = score(values.astype(float))
+    s_train = score(values)
     offset = weighted_percentile(s_train, counts, 100.0 * contamination)
-    return cuts, score(reps) - offset, s_train - offset, offset, psi
+    s_train_out = np.empty_like(s_train)
+    s_train_out[order] = s_train - offset
+    return cuts, score(reps) - offset, s_train_out, offset, psi
 
 
 def _grow_categorical(rng, cats_idx, counts, depth, limit, nodes):

@@ -23,18 +23,17 @@ def parse_log_timestamp(c: Column) -> Column:
     """Parse ``MMM d, yyyy @ HH:mm:ss.SSS`` to a zone-less timestamp.
 
     Returns NULL for NULL, other formats and impossible dates or times
-    (day 30 of February, hour 25). Built from the parts with
-    ``try_make_timestamp_ntz`` so no session time zone is involved.
+    (day 30 of February, hour 25). One shape check and one split feed
+    ``try_make_timestamp_ntz``, so no session time zone is involved.
     """
+    p = F.split(c, r"[ ,:@.]+")
+
     def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_SHAPE, i)
-
-    shaped = c.rlike(TIMESTAMP_SHAPE)
-    seconds = (part(6).cast("int") + part(7).cast("int") / F.lit(1000)).cast("decimal(8,6)")
-    built = F.try_make_timestamp_ntz(
-        part(3).cast("int"), _month_number(part(1)), part(2).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds)
-    return F.when(shaped, built)
+        return F.get(p, i).cast("int")
+
+    seconds = (part(5) + part(6) / F.lit(1000)).cast("decimal(8,6)")
+    built = F.try_make_timestamp_ntz(part(2), _month_number(F.get(p, 0)), part(1), part(3), part(4), seconds)
+    return F.when(c.rlike(TIMESTAMP_SHAPE), built)
 
 
 def extract_or_null(c: Column, pattern: str, group: int = 1) -> Column:

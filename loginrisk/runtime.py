@@ -89,5 +89,11 @@ def materialize(df: DataFrame) -> DataFrame:
     (fitted models, model inputs), so it is neither recomputed per branch
     nor lost with an executor.
     """
+    from pyspark import StorageLevel
+
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

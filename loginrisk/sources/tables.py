@@ -99,9 +99,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing log text is CPU-heavy; a small file read as one or two splits
+    would leave most cores idle. Large inputs already scan in many splits
+    and are left alone, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_auth_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines, one row per shipped line."""
-    return _read(spark, table_path(data_dir, "auth_log_lines"), AUTH_LOG_SCHEMA)
+    return spread(_read(spark, table_path(data_dir, "auth_log_lines"), AUTH_LOG_SCHEMA))
 
 
 def read_pending(spark: SparkSession, data_dir: str) -> DataFrame:
