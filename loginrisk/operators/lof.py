@@ -139,17 +139,18 @@ def lof_scores(model: tuple[DataFrame, DataFrame], queries: DataFrame,
         *keys, "num", F.lit(None).cast("string").alias("cat"), F.lit(None).cast("double").alias("raw_score"))
 
     qc = q.filter(F.col("feature").isin(*CATEGORICAL_FEATURES))
-    seen = cat_model.filter(F.col("cat").isNotNull()).select(*keys, F.col("cat").alias("_seen"))
-    qc = qc.join(seen, (qc.user_id == seen.user_id) & (qc.feature == seen.feature) & (qc.cat == seen._seen), "left") \
-        .select(qc.user_id, qc.feature, qc.cat, F.col("_seen").alias("key"))
-    selfp = cat_model.select(*keys, F.col("cat").alias("_sc"),
-                             F.struct("cnt", "kdist", "lrd", "w").alias("_self"), "k")
-    kk = cat_model.groupBy(*keys).agg(F.max("k").alias("_k"))
+    seen = cat_model.filter(F.col("cat").isNotNull()).select(
+        F.col("user_id").alias("_su"), F.col("feature").alias("_sf"), F.col("cat").alias("_seen"))
+    qc = qc.join(seen, (F.col("user_id") == F.col("_su")) & (F.col("feature") == F.col("_sf"))
+                 & (F.col("cat") == F.col("_seen")), "left").select(*keys, "cat", F.col("_seen").alias("key"))
+    selfp = cat_model.select(F.col("user_id").alias("_pu"), F.col("feature").alias("_pf"), F.col("cat").alias("_sc"),
+                             F.struct("cnt", "kdist", "lrd", "w").alias("_self"))
+    kk = cat_model.groupBy(*keys).agg(F.max("k").alias("k"))
     top = _top(cat_model, ["w", "cat", "cnt", "kdist", "lrd"])
     j = (qc.join(kk, keys).join(top, keys)
-         .join(selfp.drop("k"), (qc.user_id == selfp.user_id) & (qc.feature == selfp.feature)
+         .join(selfp, (F.col("user_id") == F.col("_pu")) & (F.col("feature") == F.col("_pf"))
                & F.col("key").eqNullSafe(F.col("_sc")), "left")
-         .select(qc.user_id, qc.feature, qc.cat, "key", "top", "_self", F.col("_k").alias("k")))
+         .select(*keys, "cat", "key", "top", "_self", "k"))
     j = j.withColumn("_w", F.coalesce(F.col("_self.w"), F.lit(0.0)))
     scored_c = j.select(*keys, F.lit(None).cast("double").alias("num"), "cat",
                         _final(_knn(_cat_cands("top", "key", "_w", "_self", False)), params).alias("raw_score"))
