@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import runtime
 from ..operators import logs
 from ..sources import tables
 
 
 def sessions(spark: SparkSession, data_dir: str, with_os_version: bool = False) -> DataFrame:
-    """Sessions built from the folder's raw log."""
-    return logs.build_sessions(tables.read_auth_log(spark, data_dir), with_os_version=with_os_version)
+    """Sessions built from the folder's raw log, computed once per job.
+
+    Most jobs read the sessions in several branches (profiles, lists,
+    flags); checkpointing them keeps the log parsing to one pass and cuts
+    the lineage at the table every later stage starts from.
+    """
+    built = logs.build_sessions(tables.read_auth_log(spark, data_dir), with_os_version=with_os_version)
+    return runtime.materialize(built)
