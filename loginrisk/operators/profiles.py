@@ -197,3 +197,33 @@ def device_distribution(sessions: DataFrame) -> DataFrame:
             .select("user_id", F.col("phone_versions").alias("device"), "sessions",
                     (100.0 * F.col("sessions") / F.col("_total")).alias("pct"))
             .withColumn("rank", rank.cast("int")))
+
+
+def action_novelty(actions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Flags for each new action: device, location or login hour never seen for its user.
+
+    ``known_user`` is false when the user has no session at all (then every
+    flag is NULL). A NULL device or location is never called new. The
+    lookups are joins against per-user distinct values, so the history
+    side stays one row per user and value however busy the user is.
+    """
+    s = known_users(sessions)
+    users = s.select("user_id").distinct().withColumn("_known", F.lit(True))
+    def seen(col: str, tag: str) -> DataFrame:
+        return (s.filter(F.col(col).isNotNull())
+                .select(F.col("user_id").alias(f"_u{tag}"), F.col(col).alias(f"_v{tag}")).distinct()
+                .withColumn(f"_seen{tag}", F.lit(True)))
+
+    a = actions.select("action_id", "user_id", "auth_id", "phone_versions", "location_or_ip", "hour_of_timestamp")
+    j = a.join(users, "user_id", "left")
+    for col, tag in (("phone_versions", "d"), ("location_or_ip", "l"), ("hour_of_timestamp", "h")):
+        j = j.join(seen(col, tag), (F.col("user_id") == F.col(f"_u{tag}")) & (F.col(col) == F.col(f"_v{tag}")), "left")
+    known = F.coalesce(F.col("_known"), F.lit(False))
+
+    def new(value: str, seen: str):
+        return F.when(known & F.col(value).isNotNull(), F.col(seen).isNull())
+
+    return j.select("action_id", "user_id", "auth_id", known.alias("known_user"),
+                    new("phone_versions", "_seend").alias("new_device"),
+                    new("location_or_ip", "_seenl").alias("new_location"),
+                    new("hour_of_timestamp", "_seenh").alias("new_hour"))

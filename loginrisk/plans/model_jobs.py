@@ -166,3 +166,8 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         h = scoring.holdout_evaluation(s, cfg[name], CFG)
         out = h if out is None else out.unionByName(h)
     return out
+
+
+def action_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each new action's device, location or hour is new for its user."""
+    return profiles.action_novelty(_actions(spark, data_dir), sessions(spark, data_dir))
