@@ -89,12 +89,11 @@ def _grow_numeric_forest(rng, samples: np.ndarray, limit: int):
         depth += 1
     cuts = np.concatenate(cuts) if cuts else np.array([], dtype=float)
     lt, lu, lh = np.concatenate(leaf_tree), np.concatenate(leaf_upper), np.concatenate(leaf_h)
-    trees = []
-    for k in range(n_trees):
-        m = lt == k
-        order = np.argsort(lu[m], kind="stable")
-        trees.append((lu[m][order], lh[m][order]))
-    return cuts, trees
+    order = np.lexsort((lu, lt))
+    lt, lu, lh = lt[order], lu[order], lh[order]
+    ends = np.searchsorted(lt, np.arange(1, n_trees + 1))
+    starts = np.concatenate([[0], ends[:-1]])
+    return cuts, [(lu[a:b], lh[a:b]) for a, b in zip(starts, ends)]
 
 
 def _path_numeric(tree, x: np.ndarray) -> np.ndarray:
@@ -111,7 +110,10 @@ def fit_numeric(values: np.ndarray, counts: np.ndarray, n_trees: int, max_sample
     rng = np.random.default_rng(seed)
     order = np.argsort(values, kind="stable")
     values, counts = values[order].astype(float), counts[order]
-    samples = np.stack([np.repeat(values, _sample(rng, counts, psi)) for _ in range(n_trees)])
+    if psi >= n:
+        samples = np.tile(np.repeat(values, counts), (n_trees, 1))
+    else:
+        samples = np.stack([np.repeat(values, _sample(rng, counts, psi)) for _ in range(n_trees)])
     all_cuts, trees = _grow_numeric_forest(rng, samples, limit)
     cuts = np.unique(all_cuts)
     reps = np.append(cuts, cuts[-1] + 1.0) if len(cuts) else np.array([values[0]], dtype=float)
@@ -128,36 +130,53 @@ def fit_numeric(values: np.ndarray, counts: np.ndarray, n_trees: int, max_sample
     return cuts, score(reps) - offset, s_train_out, offset, psi
 
 
-def _grow_categorical(rng, cats_idx, counts, depth, limit, nodes):
-    """Grow one tree over categories; index 0 is the all-zero vector (NULL)."""
-    size = int(counts.sum())
-    splittable = [c for c in range(1, len(counts)) if 0 < counts[c] < size]
-    if depth >= limit or size <= 1 or not splittable:
-        nodes.append((-1, -1, -1, depth + float(avg_path(size))))
-        return len(nodes) - 1
-    col = splittable[rng.integers(len(splittable))]
-    rng.uniform(0.0, 1.0)
-    me = len(nodes)
-    nodes.append(None)
-    has = np.zeros(len(counts), dtype=bool)
-    has[col] = True
-    left = _grow_categorical(rng, cats_idx, np.where(has, 0, counts), depth + 1, limit, nodes)
-    right = _grow_categorical(rng, cats_idx, np.where(has, counts, 0), depth + 1, limit, nodes)
-    nodes[me] = (col, left, right, np.nan)
-    return me
-
-
-def _path_categorical(nodes, q: np.ndarray) -> np.ndarray:
-    col = np.array([n[0] for n in nodes])
-    left = np.array([n[1] for n in nodes])
-    right = np.array([n[2] for n in nodes])
-    leaf = np.array([n[3] for n in nodes])
-    at = np.zeros(len(q), dtype=int)
-    while True:
-        inner = left[at] >= 0
-        if not inner.any():
-            return leaf[at]
-        at = np.where(inner, np.where(q == col[at], right[at], left[at]), at)
+def _categorical_paths(rng, samples: np.ndarray, limit: int) -> np.ndarray:
+    """Path length of every category (index 0 = NULL/unseen) in every tree.
+
+    ``samples`` is (trees, categories): sample counts per category. Trees
+    grow level by level; a node splits on a uniformly chosen category that
+    is present in it but not alone, sending that category right.
+    """
+    n_trees, k = samples.shape
+    # node_of[t, c]: the node category c of tree t has reached at the current level
+    node_counts = samples.astype(np.int64)
+    owner = np.arange(n_trees)
+    node_of = np.repeat(np.arange(n_trees)[:, None], k, axis=1)
+    result = np.full((n_trees, k), np.nan)
+    depth = 0
+    while len(owner):
+        size = node_counts.sum(axis=1)
+        present = node_counts > 0
+        splittable = present & (node_counts < size[:, None])
+        splittable[:, 0] = False
+        leaf = (depth >= limit) | (size <= 1) | ~splittable.any(axis=1)
+        h = depth + avg_path(size)
+        node_ids = np.arange(len(owner))
+        leaf_ids = node_ids[leaf]
+        if len(leaf_ids):
+            hit = np.isin(node_of, leaf_ids) & np.isnan(result)
+            result[hit] = h[node_of[hit]]
+        go = node_ids[~leaf]
+        if not len(go):
+            break
+        keys = np.where(splittable[go], rng.random((len(go), k)), -1.0)
+        col = np.argmax(keys, axis=1)
+        right = np.zeros_like(node_counts[go])
+        right[np.arange(len(go)), col] = node_counts[go, col]
+        left = node_counts[go] - right
+        new_counts = np.concatenate([left, right])
+        remap = np.full(len(owner), -1, dtype=np.int64)
+        remap[go] = np.arange(len(go))
+        new_node = np.where(np.isnan(result), remap[node_of], -1)
+        split_col = np.full(len(owner), -1, dtype=np.int64)
+        split_col[go] = col
+        goes_right = np.arange(k)[None, :] == split_col[node_of]
+        node_of = np.where(goes_right & (new_node >= 0), new_node + len(go), new_node)
+        node_of = np.where(node_of < 0, 0, node_of)
+        owner = np.concatenate([owner[go], owner[go]])
+        node_counts = new_counts
+        depth += 1
+    return result
 
 
 def fit_categorical(counts: np.ndarray, n_trees: int, max_samples: int, contamination: float, seed: int):
@@ -169,15 +188,13 @@ def fit_categorical(counts: np.ndarray, n_trees: int, max_samples: int, contamin
     psi = min(max_samples, n)
     limit = int(np.ceil(np.log2(max(psi, 2))))
     rng = np.random.default_rng(seed)
-    trees = []
-    idx = np.arange(len(counts))
-    for _ in range(n_trees):
-        nodes: list = []
-        _grow_categorical(rng, idx, _sample(rng, counts, psi), 0, limit, nodes)
-        trees.append(nodes)
+    if psi >= n:
+        samples = np.tile(counts, (n_trees, 1))
+    else:
+        samples = np.stack([_sample(rng, counts, psi) for _ in range(n_trees)])
+    paths = _categorical_paths(rng, samples, limit)
     norm = float(avg_path(psi)) if psi > 1 else 1.0
-    h = np.mean([_path_categorical(t, idx) for t in trees], axis=0)
-    s = -np.power(2.0, -h / norm)
+    s = -np.power(2.0, -paths.mean(axis=0) / norm)
     present = counts > 0
     offset = weighted_percentile(s[present], counts[present], 100.0 * contamination)
     return s - offset, offset, psi

@@ -76,7 +76,7 @@ def _fitter(params: ForestParams):
 def iforest_fit(points: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """Fit a forest for every (user, feature) group of ``points``."""
     runtime.ship_package(points.sparkSession)
-    src = points.select("user_id", "feature", "num", "cat", "cnt")
+    src = runtime.spread_groups(points.select("user_id", "feature", "num", "cat", "cnt"), "user_id", "feature")
     return src.groupBy("user_id", "feature").applyInPandas(_fitter(params), MODEL_SCHEMA)
 
 

@@ -105,6 +105,7 @@ def ocsvm_fit(points: DataFrame, scalers: DataFrame, params: SvmParams = SvmPara
            .join(cat_sc, ["user_id", "feature", "cat"], "left")
            .select("user_id", "feature", "num", "cat", "cnt", "mean",
                    F.coalesce("cscale", "scale").alias("scale"), "p"))
+    src = runtime.spread_groups(src, "user_id", "feature")
     return src.groupBy("user_id", "feature").applyInPandas(_fitter(params), MODEL_SCHEMA)
 
 

@@ -97,3 +97,15 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into the configured shuffle partition count.
+
+    Model fitting runs Python per group; adaptive execution would merge a
+    small input into one partition and so one task. An explicit partition
+    count is kept, and the following grouping on the same keys reuses it.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)

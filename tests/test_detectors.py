@@ -111,3 +111,10 @@ def test_svm_meets_optimality_conditions():
     assert np.all(grad[alpha < c - 1e-9] >= rho - 1e-4)
     assert np.all(grad[alpha > 1e-9] <= rho + 1e-4)
     assert free.any()
+
+
+def test_categorical_forest_constant_and_unseen():
+    scores, _, _ = forest.fit_categorical(np.array([0, 12]), 100, 256, 0.1, 3)
+    assert scores == pytest.approx([0.0, 0.0])
+    scores, _, _ = forest.fit_categorical(np.array([2, 30, 1, 1]), 100, 256, 0.1, 3)
+    assert scores[1] > scores[2] and scores[1] > scores[3]
