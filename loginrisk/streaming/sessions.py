@@ -1,12 +1,14 @@
 """Sessions from log lines arriving in any order and any batch split.
 
-Each batch is reduced to mergeable per-auth-id partial aggregates (line
-counts and the start and finish parts), the same aggregate that batch
-pairing uses. After a batch, the partials of the auth ids it touched are
-merged across all batches and the resulting session, or a removal when an
-id is no longer exactly one start plus one finish, is upserted by auth id
-into a merge-on-read change log. The current sessions table is the latest
-change per auth id.
+The stream keeps, per auth id, the same mergeable aggregate that batch
+pairing uses (line counts plus the start and finish parts) in Spark's
+state store. In update mode each micro-batch emits only the auth ids it
+touched; for those the sink upserts the resulting session, or a removal
+when the id is no longer exactly one start plus one finish, into a
+merge-on-read change log keyed by auth id. Per-batch work is proportional
+to the batch, not to the history. The current sessions table is the
+latest change per auth id. Quarantined lines go to an append-only file
+sink, which is exactly-once by itself.
 """
 
 from __future__ import annotations
@@ -53,25 +55,15 @@ def _is_session(merged: DataFrame) -> F.Column:
 
 
 class SessionSink:
-    """foreachBatch target writing partials, quarantine and the session change log under ``root``."""
+    """foreachBatch target: turns updated per-auth-id aggregates into session changes."""
 
     def __init__(self, root: str):
         self.root = root
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        part = partials(batch)
-        part.write.mode("overwrite").parquet(f"{self.root}/partials/batch={batch_id}")
-        logs.log_quarantine(batch).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
-        touched = spark.read.parquet(f"{self.root}/partials/batch={batch_id}").select("auth_id")
-        everything = spark.read.parquet(f"{self.root}/partials")
-        mine = everything.filter(F.col("batch") <= batch_id).drop("batch").join(touched, "auth_id", "left_semi")
-        merged = merge(mine)
-        change = merged.select(F.col("auth_id"), F.when(_is_session(merged), F.struct(*session_columns(merged)[1:]))
-                               .alias("session"))
+    def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        change = updated.select(F.col("auth_id"), F.when(_is_session(updated), F.struct(*session_columns(updated)[1:]))
+                                .alias("session"))
         change.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
-        batch.unpersist()
 
 
 def current_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -83,9 +75,30 @@ def current_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start(lines_stream: DataFrame, root: str, trigger_once: bool = True):
-    """Start the session stream writing under ``root`` (checkpoint in ``root/checkpoint``)."""
-    writer = (lines_stream.writeStream.foreachBatch(SessionSink(root))
+    """Start the session stream and its quarantine stream under ``root``.
+
+    Returns both streaming queries; checkpoints live in ``root``.
+    """
+    state = partials(lines_stream)
+    writer = (state.writeStream.outputMode("update").foreachBatch(SessionSink(root))
               .option("checkpointLocation", f"{root}/checkpoint"))
+    bad = (logs.log_quarantine(lines_stream).writeStream.format("parquet").outputMode("append")
+           .option("path", f"{root}/quarantine").option("checkpointLocation", f"{root}/checkpoint_quarantine"))
     if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        writer, bad = writer.trigger(availableNow=True), bad.trigger(availableNow=True)
+    return StreamPair(writer.start(), bad.start())
+
+
+class StreamPair:
+    """The session query and the quarantine query, awaited together."""
+
+    def __init__(self, sessions_query, quarantine_query):
+        self.sessions_query, self.quarantine_query = sessions_query, quarantine_query
+
+    def awaitTermination(self) -> None:
+        self.sessions_query.awaitTermination()
+        self.quarantine_query.awaitTermination()
+
+    def stop(self) -> None:
+        self.sessions_query.stop()
+        self.quarantine_query.stop()
