@@ -59,3 +59,17 @@ def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], val
     out = lagged.join(carry, [*g, BUCKET], "left") \
         .withColumn("_prev", F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
     return out.select(*df.columns, *[F.col("_prev." + c).alias(prefix + c) for c in v])
+
+
+def quantile_bucket(df: DataFrame, group: Sequence[str], col: str, pieces: int = 1024) -> DataFrame:
+    """Add a bucket that is non-decreasing in ``col`` within each group.
+
+    Bucket edges are approximate quantiles per group (one small row per
+    group), so buckets hold similar row counts; ranks computed with
+    ``positions`` over these buckets are still exact.
+    """
+    g = list(group)
+    probs = F.array(*[F.lit(i / pieces) for i in range(1, pieces)])
+    edges = df.groupBy(*g).agg(F.percentile_approx(col, probs, 10 * pieces).alias("_edges"))
+    x = F.col(col)
+    return df.join(edges, g).withColumn("_vb", F.size(F.filter("_edges", lambda e: e < x))).drop("_edges")
