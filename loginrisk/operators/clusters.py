@@ -3,17 +3,21 @@
 On a number line the optimal 2-means split is a cut between two adjacent
 distinct values, so it is found exactly with prefix sums over the sorted
 distinct values (Wang and Song 2011), and silhouettes follow from the same
-prefix sums without any pairwise comparison. Every window runs over the
-distinct values of one (user, feature), not over its rows. Split costs are
+prefix sums without any pairwise comparison. Prefix sums run over the
+distinct values of one (user, feature), not over its rows, and a
+(user, feature) with very many distinct values is cut into value ranges
+that separate tasks sum. Split costs are
 compared at 6 decimals, so float noise cannot break a tie; ties go to the
 split with fewer rows below.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import ordering
+
 CLUSTER_FEATURES = ("hour_of_timestamp", "session_duration")
 
 
@@ -27,14 +31,14 @@ def _values(sessions: DataFrame) -> DataFrame:
 def _split(counts: DataFrame) -> DataFrame:
     """Per (user, feature): the value at which the lower cluster ends."""
     keys = ["user_id", "feature"]
-    w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(*keys)
-    c = counts.withColumn("_d", F.col("value") - F.min("value").over(tot))
-    c = (c.withColumn("_n", F.sum("cnt").over(w)).withColumn("_s", F.sum(F.col("cnt") * F.col("_d")).over(w))
-         .withColumn("_q", F.sum(F.col("cnt") * F.col("_d") * F.col("_d")).over(w))
-         .withColumn("_nt", F.sum("cnt").over(tot)).withColumn("_st", F.sum(F.col("cnt") * F.col("_d")).over(tot))
-         .withColumn("_qt", F.sum(F.col("cnt") * F.col("_d") * F.col("_d")).over(tot))
-         .withColumn("_k", F.count("*").over(tot)))
+    lows = counts.groupBy(*keys).agg(F.min("value").alias("_vmin"), F.count("*").alias("_k"))
+    c = counts.join(lows, keys).withColumn("_d", F.col("value") - F.col("_vmin"))
+    cnt, d = F.col("cnt"), F.col("_d")
+    totals = c.groupBy(*keys).agg(F.sum(cnt).alias("_nt"), F.sum(cnt * d).alias("_st"),
+                                  F.sum(cnt * d * d).alias("_qt"))
+    c = ordering.quantile_bucket(c, keys, "value")
+    c = ordering.running_sums(c, keys, ["value"], {"_n": cnt, "_s": cnt * d, "_q": cnt * d * d}, F.col("_vb"))
+    c = c.join(totals, keys)
     n2, s2, q2 = F.col("_nt") - F.col("_n"), F.col("_st") - F.col("_s"), F.col("_qt") - F.col("_q")
     cost = (F.col("_q") - F.col("_s") * F.col("_s") / F.col("_n")) + (q2 - s2 * s2 / n2)
     cand = c.filter((F.col("_k") >= 2) & (n2 > 0)).withColumn("_cost", F.bround(cost, 6))
@@ -61,25 +65,23 @@ def kmeans_centers(sessions: DataFrame) -> DataFrame:
 
 def kmeans_silhouette(sessions: DataFrame) -> DataFrame:
     """Mean silhouette per user and feature from prefix sums over distinct values."""
-    a = assign(value_counts(sessions))
     keys = ["user_id", "feature"]
-    cl = Window.partitionBy(*keys, "cluster")
-    upto = cl.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    x = F.col("value")
-    a = (a.withColumn("_lc", F.sum("cnt").over(upto)).withColumn("_ls", F.sum(F.col("cnt") * x).over(upto))
-         .withColumn("_cc", F.sum("cnt").over(cl)).withColumn("_cs", F.sum(F.col("cnt") * x).over(cl)))
-    sizes = a.groupBy(*keys).agg(
-        F.sum(F.when(F.col("cluster") == 0, F.col("cnt"))).alias("_n0"),
-        F.sum(F.when(F.col("cluster") == 0, F.col("cnt") * x)).alias("_s0"),
-        F.sum(F.when(F.col("cluster") == 1, F.col("cnt"))).alias("_n1"),
-        F.sum(F.when(F.col("cluster") == 1, F.col("cnt") * x)).alias("_s1"))
-    a = a.join(sizes, keys)
+    x, cnt = F.col("value"), F.col("cnt")
+    a = ordering.quantile_bucket(assign(value_counts(sessions)), keys, "value")
+    a = ordering.running_sums(a, [*keys, "cluster"], ["value"], {"_lc": cnt, "_ls": cnt * x}, F.col("_vb"))
+    per_cluster = a.groupBy(*keys, "cluster").agg(F.sum(cnt).alias("_cc"), F.sum(cnt * x).alias("_cs"))
+    sizes = per_cluster.groupBy(*keys).agg(
+        F.max(F.when(F.col("cluster") == 0, F.col("_cc"))).alias("_n0"),
+        F.max(F.when(F.col("cluster") == 0, F.col("_cs"))).alias("_s0"),
+        F.max(F.when(F.col("cluster") == 1, F.col("_cc"))).alias("_n1"),
+        F.max(F.when(F.col("cluster") == 1, F.col("_cs"))).alias("_s1"))
+    a = a.join(per_cluster, [*keys, "cluster"]).join(sizes, keys)
     inside = x * F.col("_lc") - F.col("_ls") + (F.col("_cs") - F.col("_ls")) - x * (F.col("_cc") - F.col("_lc"))
     a_dist = inside / (F.col("_cc") - 1)
     b_dist = F.when(F.col("cluster") == 0, (F.col("_s1") - x * F.col("_n1")) / F.col("_n1")) \
         .otherwise((x * F.col("_n0") - F.col("_s0")) / F.col("_n0"))
     s = F.when(F.col("_cc") == 1, F.lit(0.0)).otherwise((b_dist - a_dist) / F.greatest(a_dist, b_dist))
-    out = a.groupBy(*keys).agg((F.sum(F.col("cnt") * s) / F.sum("cnt")).alias("silhouette"))
+    out = a.groupBy(*keys).agg((F.sum(cnt * s) / F.sum(cnt)).alias("silhouette"))
     return out.select(*keys, "silhouette", (F.col("silhouette") * 100).alias("quality"))
 
 
@@ -92,7 +94,8 @@ def kmeans_outliers(sessions: DataFrame) -> DataFrame:
         F.max(F.when(F.col("cluster") == 1, F.col("center"))).alias("_c1"))
     dist = F.least(F.abs(F.col("value") - F.col("_c0")), F.abs(F.col("value") - F.col("_c1")))
     d = counts.join(centers, ["user_id", "feature"]).withColumn("distance", dist)
-    th = d.groupBy("user_id", "feature").agg(F.percentile("distance", 0.95, F.col("cnt")).alias("threshold"))
+    th = ordering.weighted_percentiles(d, ["user_id", "feature"], "distance", "cnt", [0.95]).withColumnRenamed(
+        "_p0", "threshold")
     far = d.join(th, ["user_id", "feature"]).filter(F.col("distance") > F.col("threshold")).select(
         "user_id", "feature", "value", "distance", "threshold")
     return vals.join(far, ["user_id", "feature", "value"]).select(

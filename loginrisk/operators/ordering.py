@@ -61,15 +61,75 @@ def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], val
     return out.select(*df.columns, *[F.col("_prev." + c).alias(prefix + c) for c in v])
 
 
-def quantile_bucket(df: DataFrame, group: Sequence[str], col: str, pieces: int = 1024) -> DataFrame:
-    """Add a bucket that is non-decreasing in ``col`` within each group.
-
-    Bucket edges are approximate quantiles per group (one small row per
-    group), so buckets hold similar row counts; ranks computed with
-    ``positions`` over these buckets are still exact.
+def quantile_bucket(df: DataFrame, group: Sequence[str], col: str, pieces: int = 1024,
+                    min_rows: int = 1 << 16) -> DataFrame:
+    """Add a bucket ``_vb`` that is non-decreasing in ``col`` within each group.
+
+    Only groups with more than ``min_rows`` rows are split: their bucket
+    edges are approximate quantiles (one small row per split group), so the
+    buckets hold similar row counts. Other groups stay in bucket 0 and cost
+    no sketch. Ranks and running sums computed over these buckets are still
+    exact.
     """
     g = list(group)
+    big = df.groupBy(*g).agg(F.count("*").alias("_gn")).filter(F.col("_gn") > min_rows).select(*g)
     probs = F.array(*[F.lit(i / pieces) for i in range(1, pieces)])
-    edges = df.groupBy(*g).agg(F.percentile_approx(col, probs, 10 * pieces).alias("_edges"))
+    edges = df.join(big, g, "left_semi").groupBy(*g).agg(
+        F.percentile_approx(col, probs, 10 * pieces).alias("_edges"))
     x = F.col(col)
-    return df.join(edges, g).withColumn("_vb", F.size(F.filter("_edges", lambda e: e < x))).drop("_edges")
+    vb = F.when(F.col("_edges").isNull(), F.lit(0)).otherwise(F.size(F.filter("_edges", lambda e: e < x)))
+    return df.join(edges, g, "left").withColumn("_vb", vb).drop("_edges")
+
+
+def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str], sums: dict[str, Column],
+                 bucket: Column) -> DataFrame:
+    """Add, for each name in ``sums``, the sum of its expression over the rows
+    of the row's group up to and including the row, in ``order``.
+
+    ``bucket`` must be non-decreasing in ``order``. Each bucket is summed by
+    its own task; a small per-bucket table carries the totals of the earlier
+    buckets, so no task ever holds a whole group.
+    """
+    g = list(group)
+    with_b = df.withColumn(BUCKET, bucket)
+    per = with_b.groupBy(*g, BUCKET).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
+    before = Window.partitionBy(*g).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select(*g, BUCKET, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}")
+                                       for n in sums])
+    inside = Window.partitionBy(*g, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = with_b.join(offsets, [*g, BUCKET])
+    for n, e in sums.items():
+        out = out.withColumn(n, F.sum(e).over(inside) + F.col(f"_o_{n}"))
+    return out.drop(BUCKET, *[f"_o_{n}" for n in sums])
+
+
+def weighted_percentiles(df: DataFrame, group: Sequence[str], value: str, count: str,
+                         qs: Sequence[float], min_rows: int = 1 << 16) -> DataFrame:
+    """Exact percentiles of the rows that ``count`` expands each value to.
+
+    Same definition as NumPy's default (linear between the two nearest
+    ranks). Returns one row per group with columns ``_p0``, ``_p1``, ...
+    in the order of ``qs``. Rows are ranked with running counts over
+    quantile buckets, so a group with many distinct values is spread over
+    many tasks instead of being held by one aggregation buffer.
+    """
+    g = list(group)
+    b = quantile_bucket(df.select(*g, value, count), g, value, min_rows=min_rows)
+    ranked = running_sums(b, g, [value], {"_cum": F.col(count)}, F.col("_vb"))
+    n = df.groupBy(*g).agg(F.sum(count).alias("_n"))
+    ranked = ranked.join(n, g)
+    lo_rank = F.col("_cum") - F.col(count)
+    aggs = []
+    for i, q in enumerate(qs):
+        pos = (F.col("_n") - 1) * F.lit(float(q))
+        for side, r in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            hit = (lo_rank <= r) & (r < F.col("_cum"))
+            aggs.append(F.max(F.when(hit, F.col(value))).alias(f"_{side}{i}"))
+        aggs.append(F.max(pos - F.floor(pos)).alias(f"_f{i}"))
+    picked = ranked.groupBy(*g).agg(*aggs)
+
+    def lerp(i: int) -> Column:
+        lo, hi, f = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_f{i}")
+        return F.when(f >= 0.5, hi - (hi - lo) * (1 - f)).otherwise(lo + (hi - lo) * f)
+
+    return picked.select(*g, *[lerp(i).alias(f"_p{i}") for i in range(len(qs))])
