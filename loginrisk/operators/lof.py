@@ -3,7 +3,9 @@
 Each model sees one feature of one user. Numeric points are the user's
 distinct values on a number line; with counts attached, a value's k nearest
 rows lie among the k distinct values on either side, so a sliding window of
-11 sorted points holds every candidate. Categorical points are the user's
+11 sorted points holds every candidate. The sorted values are cut into
+chunks of a fixed rank range that borrow a few rows from their neighbours,
+so the windows of one busy account run in many tasks. Categorical points are the user's
 categories (NULL is the all-zero one-hot vector); after scaling, two
 categories a and b lie sqrt(w_a + w_b) apart with w = 1 / (p (1 - p)), so a
 point's neighbours are itself and the categories with the smallest w.
@@ -19,8 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import CATEGORICAL_FEATURES, LofParams
+from . import ordering
 
 SPAN = 5  # candidate values on each side; k never exceeds it
+HALO = 3 * SPAN  # rows a chunk borrows from each neighbour: k-distance, density, neighbourhood
+CHUNK = 1 << 16  # ranked values fitted together by one task
 
 _KNN = """aggregate({arr},
   named_struct('t', CAST(0 AS BIGINT), 'kd', CAST(0 AS DOUBLE), 'rs', CAST(0 AS DOUBLE), 'ls', CAST(0 AS DOUBLE)),
@@ -56,11 +61,34 @@ def _lrd(acc: F.Column, params: LofParams) -> F.Column:
     return F.lit(1.0) / (acc["rs"] / F.col("k") + F.lit(params.epsilon))
 
 
+def _chunked(p: DataFrame, keys: list[str]) -> DataFrame:
+    """Rank the values of each (user, feature) and cut the ranks into chunks.
+
+    Each chunk also receives the HALO nearest rows of its neighbouring
+    chunks (``_core`` false), enough for the three chained neighbourhood
+    windows of the fit to be exact for the chunk's own rows. A busy
+    (user, feature) is thus fitted by many tasks.
+    """
+    ranked = ordering.positions(ordering.quantile_bucket(p, keys, "num"), keys, ["num"], F.col("_vb"), "rank")
+    r = F.col("rank") - 1
+    own = F.floor(r / CHUNK)
+    at = r - own * CHUNK
+    homes = F.filter(F.array(
+        F.struct(own.alias("c"), F.lit(True).alias("core")),
+        F.struct((own - 1).alias("c"), F.lit(False).alias("core")),
+        F.struct((own + 1).alias("c"), F.lit(False).alias("core"))),
+        lambda h: h["core"] | ((h["c"] == own - 1) & (at < HALO) & (own > 0)) | ((h["c"] == own + 1) & (at >= CHUNK - HALO)))
+    return ranked.select("*", F.explode(homes).alias("_h")).select(
+        "*", F.col("_h.c").alias("_chunk"), F.col("_h.core").alias("_core")).drop("_h", "_vb")
+
+
 def _numeric_model(points: DataFrame, scalers: DataFrame, params: LofParams) -> DataFrame:
+    keys = ["user_id", "feature"]
     sc = scalers.filter(F.col("category").isNull()).select("user_id", "feature", "scale")
-    p = points.filter(~F.col("feature").isin(*CATEGORICAL_FEATURES)).join(sc, ["user_id", "feature"])
+    p = points.filter(~F.col("feature").isin(*CATEGORICAL_FEATURES)).join(sc, keys)
     p = p.withColumn("k", F.least(F.lit(params.n_neighbors), F.col("n") - 1).cast("long"))
-    w = Window.partitionBy("user_id", "feature").orderBy("num").rowsBetween(-SPAN, SPAN)
+    p = _chunked(p, keys)
+    w = Window.partitionBy(*keys, "_chunk").orderBy("num").rowsBetween(-SPAN, SPAN)
 
     p = p.withColumn("_c", F.collect_list(F.struct("num", "cnt", F.lit(None).cast("double").alias("kdist"),
                                                     F.lit(None).cast("double").alias("lrd"))).over(w))
@@ -69,9 +97,8 @@ def _numeric_model(points: DataFrame, scalers: DataFrame, params: LofParams) ->
                                                     F.lit(None).cast("double").alias("lrd"))).over(w))
     p = p.withColumn("lrd", _lrd(_knn(_num_cands("_c", "num", True)), params))
     p = p.withColumn("nbhd", F.collect_list(F.struct("num", "cnt", "kdist", "lrd")).over(w))
-    rank = F.row_number().over(Window.partitionBy("user_id", "feature").orderBy("num"))
-    return p.select("user_id", "feature", "num", "cnt", "n", "k", "scale", "kdist", "lrd", "nbhd",
-                    rank.alias("rank"))
+    return p.filter(F.col("_core")).select("user_id", "feature", "num", "cnt", "n", "k", "scale", "kdist", "lrd",
+                                           "nbhd", "rank")
 
 
 def _top(model: DataFrame, fields: list[str]) -> DataFrame:
@@ -128,8 +155,9 @@ def lof_scores(model: tuple[DataFrame, DataFrame], queries: DataFrame,
     keys = ["user_id", "feature"]
     both = (num_model.select(*keys, "num", F.lit(1).alias("_t"))
             .unionByName(qn.filter(F.col("num").isNotNull()).select(*keys, "num", F.lit(0).alias("_t"))))
-    w = Window.partitionBy(*keys).orderBy(F.col("num"), F.desc("_t")).rowsBetween(Window.unboundedPreceding, 0)
-    placed = both.withColumn("_pos", F.sum("_t").over(w)).filter("_t = 0").select(
+    both = ordering.quantile_bucket(both, keys, "num")
+    placed = ordering.running_sums(both, keys, [F.col("num"), F.desc("_t")], {"_pos": F.col("_t")},
+                                   F.col("_vb")).filter("_t = 0").select(
         *keys, "num", F.greatest(F.col("_pos"), F.lit(1)).alias("rank"))
     nm = num_model.select(*keys, "rank", "k", "scale", "nbhd")
     scored_n = placed.join(nm, [*keys, "rank"]).select(

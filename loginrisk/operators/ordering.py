@@ -81,7 +81,7 @@ def quantile_bucket(df: DataFrame, group: Sequence[str], col: str, pieces: int =
     return df.join(edges, g, "left").withColumn("_vb", vb).drop("_edges")
 
 
-def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str], sums: dict[str, Column],
+def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], sums: dict[str, Column],
                  bucket: Column) -> DataFrame:
     """Add, for each name in ``sums``, the sum of its expression over the rows
     of the row's group up to and including the row, in ``order``.

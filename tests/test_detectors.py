@@ -118,3 +118,19 @@ def test_categorical_forest_constant_and_unseen():
     assert scores == pytest.approx([0.0, 0.0])
     scores, _, _ = forest.fit_categorical(np.array([2, 30, 1, 1]), 100, 256, 0.1, 3)
     assert scores[1] > scores[2] and scores[1] > scores[3]
+
+
+def test_lof_chunked_fit_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(lof, "CHUNK", 16)
+    rng = np.random.default_rng(11)
+    train = rng.integers(0, 400, 300).astype(float)
+    queries = np.unique(np.concatenate([train[::7], [-3.0, 55.5, 401.0]]))
+    pts = numeric_points(spark, "u", "session_duration", list(train))
+    sc = scaler_rows(spark, [("u", "session_duration", None, 300, 0.0, 1.0)])
+    q = _query(spark, [("u", "session_duration", float(x), None) for x in queries])
+    num_model, _ = lof.lof_fit(pts, sc)
+    assert num_model.count() == len(np.unique(train))
+    got = {r["num"]: r["raw_score"] for r in lof.lof_scores((num_model, lof.lof_fit(pts, sc)[1]), q).collect()}
+    want = brute_lof(train, queries, 5)
+    for x, w in zip(queries, want):
+        assert got[x] == pytest.approx(w, rel=1e-9, abs=1e-9)
