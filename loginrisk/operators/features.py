@@ -49,8 +49,8 @@ def session_features(sessions: DataFrame, min_samples: int = 2) -> DataFrame:
 def points(features: DataFrame) -> DataFrame:
     """Distinct (user, feature, value) with counts and the user's session count ``n``."""
     vc = features.groupBy("user_id", "feature", "num", "cat").agg(F.count("*").alias("cnt"))
-    n = F.sum("cnt").over(Window.partitionBy("user_id", "feature"))
-    return vc.withColumn("n", n)
+    n = vc.groupBy("user_id", "feature").agg(F.sum("cnt").alias("n"))
+    return vc.join(n, ["user_id", "feature"])
 
 
 def category_vocabulary(sessions: DataFrame, min_samples: int = 2) -> DataFrame:

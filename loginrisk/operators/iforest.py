@@ -1,7 +1,8 @@
 """Isolation forests per user and feature, fitted in parallel with applyInPandas.
 
 Input groups are the distinct values of one (user, feature) with counts, so
-a group is at most the feature's distinct values, never the user's rows.
+a group is at most the feature's distinct values, never the user's rows;
+a group with more than POOL distinct values is fitted from a seeded pool.
 The result holds two kinds of rows: ``model`` rows (one per user and
 feature: a step function for numbers, a score per category otherwise) and
 ``point`` rows (the score of each training value, used for history).
@@ -18,6 +19,10 @@ from pyspark.sql import types as T
 from .. import runtime
 from ..config import CATEGORICAL_FEATURES, ForestParams
 from ..functions import forest
+from . import ordering
+
+POOL = 1 << 16  # distinct values fitted in one task; busier groups are fitted from a pool this size
+STRIDE = 128  # cuts per slice in two-level step-function lookups
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("row_type", T.StringType()),
@@ -37,12 +42,13 @@ MODEL_SCHEMA = T.StructType([
 ])
 
 
-def _fitter(params: ForestParams):
+def _fitter(params: ForestParams, with_points: bool = True):
+    """Fit one group. Without points, the model keeps raw scores (offset 0)."""
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         user, feat = pdf["user_id"].iloc[0], pdf["feature"].iloc[0]
         seed = forest.group_seed(params.seed, user, feat)
         counts = pdf["cnt"].to_numpy(dtype=np.int64)
-        n = int(counts.sum())
+        n = int(pdf["n"].iloc[0]) if "n" in pdf else int(counts.sum())
         rows = []
         base = dict(user_id=user, feature=feat, num=None, cat=None, raw_score=None, cuts=None, scores=None,
                     cats=None, cat_scores=None, unseen_score=None, offset=None, psi=None, n=n)
@@ -55,38 +61,107 @@ def _fitter(params: ForestParams):
                 cnt[0 if c is None else order.index(c) + 1] += k
             s, offset, psi = forest.fit_categorical(cnt, params.n_estimators, params.max_samples,
                                                     params.contamination, seed)
+            if not with_points:
+                s, offset = s + offset, 0.0
             rows.append({**base, "row_type": "model", "cats": order, "cat_scores": [float(x) for x in s[1:]],
                          "unseen_score": float(s[0]), "offset": offset, "psi": psi})
-            for c in cats:
+            for c in cats if with_points else []:
                 rows.append({**base, "row_type": "point", "cat": c,
                              "raw_score": float(s[0] if c is None else s[order.index(c) + 1])})
         else:
             vals = pdf["num"].to_numpy(dtype=float)
             cuts, sc, st, offset, psi = forest.fit_numeric(vals, counts, params.n_estimators, params.max_samples,
                                                            params.contamination, seed)
+            if not with_points:
+                sc, offset = sc + offset, 0.0
             rows.append({**base, "row_type": "model", "cuts": [float(x) for x in cuts],
                          "scores": [float(x) for x in sc], "offset": offset, "psi": psi})
-            for v, s in zip(vals, st):
+            for v, s in zip(vals, st) if with_points else []:
                 rows.append({**base, "row_type": "point", "num": float(v), "raw_score": float(s)})
         return pd.DataFrame(rows, columns=[f.name for f in MODEL_SCHEMA.fields])
 
     return fit
 
 
+def _pool(big: DataFrame, params: ForestParams) -> DataFrame:
+    """A seeded thinning of a busy group to about POOL rows.
+
+    Each distinct value keeps its count times POOL / n, rounded up or down
+    at random (a hash of the value and the seed), so every row has the same
+    chance to be in the pool and the trees' samples drawn from it are
+    uniform samples of all the group's rows.
+    """
+    u = F.pmod(F.xxhash64(F.lit(params.seed), "user_id", "feature", "num", "cat"), F.lit(1 << 30)) / float(1 << 30)
+    kept = F.floor(F.col("cnt") * (F.lit(float(POOL)) / F.col("n")) + u).cast("long")
+    return big.select("user_id", "feature", "num", "cat", kept.alias("cnt"), "n").filter(F.col("cnt") > 0)
+
+
+def _finish_big(model: DataFrame, points: DataFrame, params: ForestParams) -> DataFrame:
+    """Training scores and the contamination offset of pooled fits, over all rows."""
+    keys = ["user_id", "feature"]
+    m = model.drop("num", "cat", "raw_score")
+    raw = points.select(*keys, "num", "cat", "cnt").join(with_coarse(m), keys).select(
+        *keys, "num", "cat", "cnt", value_score(F.col("num"), F.col("cat"), F.col("feature")).alias("raw_score"))
+    raw = runtime.materialize(raw)
+    offs = ordering.weighted_percentiles(raw.filter(F.col("raw_score").isNotNull()), keys, "raw_score", "cnt",
+                                         [params.contamination]).withColumnRenamed("_p0", "_off")
+    fields = [f.name for f in MODEL_SCHEMA.fields]
+    o = F.col("_off")
+    fixed = m.join(offs, keys).select(
+        F.lit("model").alias("row_type"), *keys, F.lit(None).cast("double").alias("num"),
+        F.lit(None).cast("string").alias("cat"), F.lit(None).cast("double").alias("raw_score"), "cuts",
+        F.transform("scores", lambda x: x - o).alias("scores"), "cats",
+        F.transform("cat_scores", lambda x: x - o).alias("cat_scores"), (F.col("unseen_score") - o).alias("unseen_score"),
+        o.alias("offset"), "psi", "n")
+    pts = raw.join(offs, keys).join(m.select(*keys, "psi", "n"), keys).select(
+        F.lit("point").alias("row_type"), *keys, "num", "cat", (F.col("raw_score") - o).alias("raw_score"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in MODEL_SCHEMA.fields
+          if f.name in ("cuts", "scores", "cats", "cat_scores", "unseen_score", "offset")], "psi", "n")
+    return fixed.select(*fields).unionByName(pts.select(*fields))
+
+
 def iforest_fit(points: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
-    """Fit a forest for every (user, feature) group of ``points``."""
+    """Fit a forest for every (user, feature) group of ``points``.
+
+    A group with at most POOL distinct values is fitted from all of them in
+    one task. A busier group is fitted from a seeded pool of about POOL of
+    its rows (the trees sample max_samples rows each in any case); its
+    training scores and contamination offset are then computed over all of
+    its rows by Spark.
+    """
     runtime.ship_package(points.sparkSession)
-    src = runtime.spread_groups(points.select("user_id", "feature", "num", "cat", "cnt"), "user_id", "feature")
-    return src.groupBy("user_id", "feature").applyInPandas(_fitter(params), MODEL_SCHEMA)
+    keys = ["user_id", "feature"]
+    pts = points.select(*keys, "num", "cat", "cnt")
+    sizes = pts.groupBy(*keys).agg(F.count("*").alias("_d"), F.sum("cnt").alias("n"))
+    sized = pts.join(sizes, keys)
+    small = runtime.spread_groups(sized.filter(F.col("_d") <= POOL).select(*keys, "num", "cat", "cnt"), *keys)
+    fitted = small.groupBy(*keys).applyInPandas(_fitter(params), MODEL_SCHEMA)
+    big = sized.filter(F.col("_d") > POOL)
+    pooled = runtime.spread_groups(_pool(big, params), *keys)
+    big_model = pooled.groupBy(*keys).applyInPandas(_fitter(params, with_points=False), MODEL_SCHEMA)
+    return fitted.unionByName(_finish_big(big_model, big, params))
 
 
 def point_scores(model: DataFrame) -> DataFrame:
     return model.filter(F.col("row_type") == "point").select("user_id", "feature", "num", "cat", "raw_score")
 
 
+def with_coarse(model: DataFrame) -> DataFrame:
+    """Add every STRIDE-th cut of each model row, for two-level step lookups."""
+    return model.withColumn("_coarse", F.filter("cuts", lambda c, i: i % STRIDE == 0))
+
+
+def _cuts_below(num: Column) -> Column:
+    """How many cuts lie below ``num``: a scan of the coarse cuts, then of one STRIDE-long slice."""
+    j = F.size(F.filter(F.col("_coarse"), lambda c: c < num))
+    start = (j - 1) * STRIDE
+    fine = F.size(F.filter(F.slice(F.col("cuts"), start + 1, STRIDE), lambda c: c < num))
+    return F.when(j == 0, F.lit(0)).otherwise(start + fine)
+
+
 def value_score(num: Column, cat: Column, feature: Column) -> Column:
-    """Score a value with a model row: a step-function lookup or a category lookup."""
-    idx = F.size(F.filter(F.col("cuts"), lambda c: c < num))
+    """Score a value with a model row (prepared by ``with_coarse``): a step-function or category lookup."""
+    idx = _cuts_below(num)
     pos = F.array_position(F.col("cats"), cat)
     num_score = F.when(num.isNull() | F.isnan(num), F.lit(None)).otherwise(F.element_at(F.col("scores"), idx + 1))
     cat_score = F.when(cat.isNotNull() & (pos > 0), F.element_at(F.col("cat_scores"), pos.cast("int"))) \
@@ -96,7 +171,7 @@ def value_score(num: Column, cat: Column, feature: Column) -> Column:
 
 def iforest_scores(model: DataFrame, queries: DataFrame) -> DataFrame:
     """Raw score of each distinct query (user_id, feature, num, cat) from the model rows."""
-    m = model.filter(F.col("row_type") == "model").drop("num", "cat", "raw_score")
+    m = with_coarse(model.filter(F.col("row_type") == "model").drop("num", "cat", "raw_score"))
     q = queries.select("user_id", "feature", "num", "cat").distinct()
     return q.join(m, ["user_id", "feature"]).select(
         "user_id", "feature", "num", "cat", value_score(F.col("num"), F.col("cat"), F.col("feature")).alias("raw_score"))

@@ -134,3 +134,39 @@ def test_lof_chunked_fit_matches_brute_force(spark, monkeypatch):
     want = brute_lof(train, queries, 5)
     for x, w in zip(queries, want):
         assert got[x] == pytest.approx(w, rel=1e-9, abs=1e-9)
+
+
+def test_two_level_lookup_matches_training_scores(spark, monkeypatch):
+    monkeypatch.setattr(iforest, "STRIDE", 3)
+    rng = np.random.default_rng(8)
+    values = list(rng.normal(50, 10, 200).round(1))
+    pts = numeric_points(spark, "u", "session_duration", values)
+    model = iforest.iforest_fit(pts)
+    train = {r["num"]: r["raw_score"] for r in iforest.point_scores(model).collect()}
+    q = _query(spark, [("u", "session_duration", float(x), None) for x in train])
+    looked = {r["num"]: r["raw_score"] for r in iforest.iforest_scores(model, q).collect()}
+    assert looked == pytest.approx(train, abs=1e-12)
+
+
+def test_pooled_forest_for_busy_groups(spark, monkeypatch):
+    monkeypatch.setattr(iforest, "POOL", 60)
+    rng = np.random.default_rng(4)
+    busy = list(rng.normal(100, 5, 400).round(2)) + [100.0] * 30 + [400.0]
+    pts = numeric_points(spark, "busy", "session_duration", busy).unionByName(
+        numeric_points(spark, "quiet", "session_duration", [1.0, 2.0, 2.0, 3.0, 9.0]))
+    model = iforest.iforest_fit(pts).cache()
+    rows = model.filter("row_type = 'point'").toPandas()
+    busy_pts = rows[rows.user_id == "busy"]
+    counts = dict(zip(*np.unique(busy, return_counts=True)))
+    assert len(busy_pts) == len(counts)
+    expanded = np.repeat(busy_pts["raw_score"].to_numpy(), [counts[v] for v in busy_pts["num"]])
+    assert np.percentile(expanded, 10) == pytest.approx(0.0, abs=1e-12)
+    scores = dict(zip(busy_pts["num"], busy_pts["raw_score"]))
+    assert scores[400.0] < scores[100.0]
+    q = _query(spark, [("busy", "session_duration", float(x), None) for x in scores])
+    looked = {r["num"]: r["raw_score"] for r in iforest.iforest_scores(model, q).collect()}
+    assert looked == pytest.approx(scores, abs=1e-12)
+    quiet = rows[rows.user_id == "quiet"].set_index("num")["raw_score"]
+    _, _, exact, _, _ = forest.fit_numeric(np.array([1.0, 2.0, 3.0, 9.0]), np.array([1, 2, 1, 1]), 100, 256, 0.1,
+                                          forest.group_seed(42, "quiet", "session_duration"))
+    assert quiet.loc[[1.0, 2.0, 3.0, 9.0]].to_numpy() == pytest.approx(exact, abs=1e-12)
