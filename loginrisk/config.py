@@ -88,6 +88,7 @@ class SvmParams:
     coef0: float = 0.0
     tol: float = 1e-3
     max_iter: int = 100_000
+    seed: int = 42  # picks the pool of rows that very busy groups are solved over
 
 
 @dataclass(frozen=True)

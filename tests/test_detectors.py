@@ -170,3 +170,26 @@ def test_pooled_forest_for_busy_groups(spark, monkeypatch):
     _, _, exact, _, _ = forest.fit_numeric(np.array([1.0, 2.0, 3.0, 9.0]), np.array([1, 2, 1, 1]), 100, 256, 0.1,
                                           forest.group_seed(42, "quiet", "session_duration"))
     assert quiet.loc[[1.0, 2.0, 3.0, 9.0]].to_numpy() == pytest.approx(exact, abs=1e-12)
+
+
+def test_pooled_svm_for_busy_groups(spark, monkeypatch):
+    monkeypatch.setattr(ocsvm, "POOL", 80)
+    rng = np.random.default_rng(6)
+    busy = list(rng.normal(20, 2, 150).round(2)) + [60.0]
+    pts = numeric_points(spark, "busy", "session_duration", busy).unionByName(
+        numeric_points(spark, "quiet", "session_duration", [1.0, 2.0, 2.0, 3.0, 9.0]))
+    sc = scaler_rows(spark, [("busy", "session_duration", None, len(busy), float(np.mean(busy)), float(np.std(busy))),
+                             ("quiet", "session_duration", None, 5, 3.4, float(np.std([1, 2, 2, 3, 9])))])
+    model = ocsvm.ocsvm_fit(pts, sc).cache()
+    rows = model.toPandas()
+    busy_pts = rows[(rows.user_id == "busy") & (rows.row_type == "point")]
+    assert len(busy_pts) == len(set(busy)) and len(rows[(rows.user_id == "busy") & (rows.row_type == "model")]) == 1
+    scores = dict(zip(busy_pts["num"], busy_pts["raw_score"]))
+    assert scores[60.0] < min(v for k, v in scores.items() if abs(k - 20) < 1)
+    outside = np.mean([scores[v] < 0 for v in busy])
+    assert 0.02 <= outside <= 0.25
+    q = _query(spark, [("busy", "session_duration", float(x), None) for x in scores])
+    looked = {r["num"]: r["raw_score"] for r in ocsvm.ocsvm_scores(model, q, sc).collect()}
+    assert looked == pytest.approx(scores, abs=1e-9)
+    quiet = rows[(rows.user_id == "quiet") & (rows.row_type == "point")]
+    assert len(quiet) == 4
