@@ -36,13 +36,13 @@ def _split(counts: DataFrame) -> DataFrame:
     cnt, d = F.col("cnt"), F.col("_d")
     totals = c.groupBy(*keys).agg(F.sum(cnt).alias("_nt"), F.sum(cnt * d).alias("_st"),
                                   F.sum(cnt * d * d).alias("_qt"))
-    c = ordering.quantile_bucket(c, keys, "value")
+    c = ordering.quantile_bucket(c, keys, "value", size_col="_k")
     c = ordering.running_sums(c, keys, ["value"], {"_n": cnt, "_s": cnt * d, "_q": cnt * d * d}, F.col("_vb"))
     c = c.join(totals, keys)
     n2, s2, q2 = F.col("_nt") - F.col("_n"), F.col("_st") - F.col("_s"), F.col("_qt") - F.col("_q")
     cost = (F.col("_q") - F.col("_s") * F.col("_s") / F.col("_n")) + (q2 - s2 * s2 / n2)
     cand = c.filter((F.col("_k") >= 2) & (n2 > 0)).withColumn("_cost", F.bround(cost, 6))
-    return cand.groupBy(*keys).agg(F.min_by("value", F.struct("_cost", "_n")).alias("cut"))
+    return cand.groupBy(*keys).agg(F.min_by("value", F.struct("_cost", "_n")).alias("cut"), F.max("_k").alias("_k"))
 
 
 def value_counts(sessions: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def kmeans_silhouette(sessions: DataFrame) -> DataFrame:
     """Mean silhouette per user and feature from prefix sums over distinct values."""
     keys = ["user_id", "feature"]
     x, cnt = F.col("value"), F.col("cnt")
-    a = ordering.quantile_bucket(assign(value_counts(sessions)), keys, "value")
+    a = ordering.quantile_bucket(assign(value_counts(sessions)), keys, "value", size_col="_k")
     a = ordering.running_sums(a, [*keys, "cluster"], ["value"], {"_lc": cnt, "_ls": cnt * x}, F.col("_vb"))
     per_cluster = a.groupBy(*keys, "cluster").agg(F.sum(cnt).alias("_cc"), F.sum(cnt * x).alias("_cs"))
     sizes = per_cluster.groupBy(*keys).agg(

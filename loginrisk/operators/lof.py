@@ -5,10 +5,11 @@ distinct values on a number line; with counts attached, a value's k nearest
 rows lie among the k distinct values on either side, so a sliding window of
 11 sorted points holds every candidate. The sorted values are cut into
 chunks of a fixed rank range that borrow a few rows from their neighbours,
-so the windows of one busy account run in many tasks. Categorical points are the user's
-categories (NULL is the all-zero one-hot vector); after scaling, two
-categories a and b lie sqrt(w_a + w_b) apart with w = 1 / (p (1 - p)), so a
-point's neighbours are itself and the categories with the smallest w.
+so the windows of one busy account run in many tasks. Categorical points
+are the user's categories (NULL is the all-zero one-hot vector); after
+scaling, two categories a and b lie sqrt(w_a + w_b) apart with
+w = 1 / (p (1 - p)), so a point's neighbours are itself and the categories
+with the smallest w.
 
 Fitting follows the novelty-mode definition: in fitting a row is not its
 own neighbour (its duplicates are); in scoring every training row is a
@@ -69,7 +70,8 @@ def _chunked(p: DataFrame, keys: list[str]) -> DataFrame:
     windows of the fit to be exact for the chunk's own rows. A busy
     (user, feature) is thus fitted by many tasks.
     """
-    ranked = ordering.positions(ordering.quantile_bucket(p, keys, "num"), keys, ["num"], F.col("_vb"), "rank")
+    ranked = ordering.positions(ordering.quantile_bucket(p, keys, "num", size_col="n"), keys, ["num"],
+                                F.col("_vb"), "rank")
     r = F.col("rank") - 1
     own = F.floor(r / CHUNK)
     at = r - own * CHUNK
@@ -77,7 +79,8 @@ def _chunked(p: DataFrame, keys: list[str]) -> DataFrame:
         F.struct(own.alias("c"), F.lit(True).alias("core")),
         F.struct((own - 1).alias("c"), F.lit(False).alias("core")),
         F.struct((own + 1).alias("c"), F.lit(False).alias("core"))),
-        lambda h: h["core"] | ((h["c"] == own - 1) & (at < HALO) & (own > 0)) | ((h["c"] == own + 1) & (at >= CHUNK - HALO)))
+        lambda h: h["core"] | ((h["c"] == own - 1) & (at < HALO) & (own > 0))
+        | ((h["c"] == own + 1) & (at >= CHUNK - HALO)))
     return ranked.select("*", F.explode(homes).alias("_h")).select(
         "*", F.col("_h.c").alias("_chunk"), F.col("_h.core").alias("_core")).drop("_h", "_vb")
 

@@ -62,20 +62,24 @@ def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], val
 
 
 def quantile_bucket(df: DataFrame, group: Sequence[str], col: str, pieces: int = 1024,
-                    min_rows: int = 1 << 16) -> DataFrame:
+                    min_rows: int = 1 << 16, size_col: str | None = None) -> DataFrame:
     """Add a bucket ``_vb`` that is non-decreasing in ``col`` within each group.
 
     Only groups with more than ``min_rows`` rows are split: their bucket
     edges are approximate quantiles (one small row per split group), so the
     buckets hold similar row counts. Other groups stay in bucket 0 and cost
     no sketch. Ranks and running sums computed over these buckets are still
-    exact.
+    exact. ``size_col`` names a column that already holds the row's group
+    size (or an upper bound of it), which saves counting the groups again.
     """
     g = list(group)
-    big = df.groupBy(*g).agg(F.count("*").alias("_gn")).filter(F.col("_gn") > min_rows).select(*g)
+    if size_col is None:
+        sizes = df.groupBy(*g).agg(F.count("*").alias("_gn"))
+        big = df.join(sizes.filter(F.col("_gn") > min_rows).select(*g), g, "left_semi")
+    else:
+        big = df.filter(F.col(size_col) > min_rows)
     probs = F.array(*[F.lit(i / pieces) for i in range(1, pieces)])
-    edges = df.join(big, g, "left_semi").groupBy(*g).agg(
-        F.percentile_approx(col, probs, 10 * pieces).alias("_edges"))
+    edges = big.groupBy(*g).agg(F.percentile_approx(col, probs, 10 * pieces).alias("_edges"))
     x = F.col(col)
     vb = F.when(F.col("_edges").isNull(), F.lit(0)).otherwise(F.size(F.filter("_edges", lambda e: e < x)))
     return df.join(edges, g, "left").withColumn("_vb", vb).drop("_edges")
@@ -114,10 +118,9 @@ def weighted_percentiles(df: DataFrame, group: Sequence[str], value: str, count:
     many tasks instead of being held by one aggregation buffer.
     """
     g = list(group)
-    b = quantile_bucket(df.select(*g, value, count), g, value, min_rows=min_rows)
+    stats = df.groupBy(*g).agg(F.sum(count).alias("_n"), F.count("*").alias("_d"))
+    b = quantile_bucket(df.select(*g, value, count).join(stats, g), g, value, min_rows=min_rows, size_col="_d")
     ranked = running_sums(b, g, [value], {"_cum": F.col(count)}, F.col("_vb"))
-    n = df.groupBy(*g).agg(F.sum(count).alias("_n"))
-    ranked = ranked.join(n, g)
     lo_rank = F.col("_cum") - F.col(count)
     aggs = []
     for i, q in enumerate(qs):
