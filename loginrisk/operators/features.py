@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from .. import config
 from . import ordering
 
+PREFIX_BYTES = 12  # leading bytes of a category that pick the range its position is counted in
+
 
 def eligible_sessions(sessions: DataFrame, min_samples: int = 2) -> DataFrame:
     """Sessions of users with at least ``min_samples`` sessions.
@@ -61,10 +63,11 @@ def category_vocabulary(sessions: DataFrame, min_samples: int = 2) -> DataFrame:
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("category")) for f in config.CATEGORICAL_FEATURES
     ])).alias("x")).select("user_id", "x.feature", "x.category").filter(F.col("category").isNotNull())
     counts = cats.groupBy("user_id", "feature", "category").agg(F.count("*").alias("sessions"))
-    w = Window.partitionBy("user_id", "feature").orderBy(F.col("category").cast("binary"))
-    return counts.join(total, "user_id").select(
-        "user_id", "feature", "category", "sessions", (F.col("sessions") / F.col("_n")).alias("share"),
-        F.row_number().over(w).cast("int").alias("position"))
+    key = F.col("category").cast("binary")
+    ranked = ordering.positions(counts.withColumn("_key", key), ["user_id", "feature"], ["_key"],
+                                F.substring(F.col("_key"), 1, PREFIX_BYTES), "position")
+    return ranked.join(total, "user_id").select(
+        "user_id", "feature", "category", "sessions", (F.col("sessions") / F.col("_n")).alias("share"), "position")
 
 
 def standardize(sessions: DataFrame, min_samples: int = 2) -> DataFrame:

@@ -102,9 +102,8 @@ def denial_rate_trend(sessions: DataFrame) -> DataFrame:
 def user_locations(sessions: DataFrame) -> DataFrame:
     """Distinct locations per user with their first-seen rank, time and count."""
     seen = _first_seen(known_users(sessions), "location_or_ip")
-    w = Window.partitionBy("user_id").orderBy("first")
-    return seen.select("user_id", "location_or_ip", F.row_number().over(w).cast("int").alias("position"),
-                       F.col("first.ts").alias("first_seen"), "sessions")
+    ranked = ordering.positions(seen, ["user_id"], ["first"], ordering.hour_bucket("first.ts"), "position")
+    return ranked.select("user_id", "location_or_ip", "position", F.col("first.ts").alias("first_seen"), "sessions")
 
 
 def device_change_flags(sessions: DataFrame) -> DataFrame:
