@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import runtime
 from . import ordering
 
 CLUSTER_FEATURES = ("hour_of_timestamp", "session_duration")
@@ -67,7 +68,7 @@ def kmeans_silhouette(sessions: DataFrame) -> DataFrame:
     """Mean silhouette per user and feature from prefix sums over distinct values."""
     keys = ["user_id", "feature"]
     x, cnt = F.col("value"), F.col("cnt")
-    a = ordering.quantile_bucket(assign(value_counts(sessions)), keys, "value", size_col="_k")
+    a = runtime.materialize(ordering.quantile_bucket(assign(value_counts(sessions)), keys, "value", size_col="_k"))
     a = ordering.running_sums(a, [*keys, "cluster"], ["value"], {"_lc": cnt, "_ls": cnt * x}, F.col("_vb"))
     per_cluster = a.groupBy(*keys, "cluster").agg(F.sum(cnt).alias("_cc"), F.sum(cnt * x).alias("_cs"))
     sizes = per_cluster.groupBy(*keys).agg(
