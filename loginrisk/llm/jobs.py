@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginrisk.llm import byte_bpe, packing, token_counts
+from loginrisk.llm import byte_bpe, embedding_links, packing, simhash, token_counts, toxicity
 from loginrisk.llm.tokenizers import read_tokenizer
 from loginrisk.runtime import run_dir
 
 TOKEN_LIMIT = 512
+TOXIC_SCORE = 0.3
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -42,3 +43,32 @@ def packed_pieces(docs: DataFrame, vocabulary: str = "byte_bpe_50k.json") -> Dat
     pieces = packing.pack(docs, read_tokenizer(vocabulary))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
+    groups = simhash.near_duplicates(read(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def held_out(doc_id: str = "doc_id"):
+    """A fixed quarter of the documents, whose labels are kept for measuring the model."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that learns from the labels outside the held-out quarter."""
+    return scored_documents(spark, read(spark, data_dir, "documents"), data_dir).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "offending")
+
+
+def scored_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    labels = read(spark, data_dir, "labels").filter(~held_out())
+    return toxicity.score(docs, toxicity.train(docs, labels), threshold=TOXIC_SCORE)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's near-duplicate links and group; the group's first vector is kept."""
+    linked = embedding_links.link_embeddings(read(spark, data_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from loginrisk.runtime import ship_package
 
@@ -29,7 +30,7 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) -> Iter
 def map_texts(df: DataFrame, text: str, schema: str, function: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Apply ``function`` to bounded batches; it returns the arrays of ``schema``'s columns in order."""
     ship_package(df.sparkSession)
-    names = [field.split()[0] for field in schema.split(", ")]
+    names = T.StructType.fromDDL(schema).fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
