@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loginrisk.llm import byte_bpe, embedding_links, packing, simhash, token_counts, toxicity
+from loginrisk.llm import (
+    byte_bpe,
+    embedding_links,
+    packing,
+    personal_data,
+    simhash,
+    sketches,
+    token_counts,
+    toxicity,
+    web_archives,
+)
 from loginrisk.llm.tokenizers import read_tokenizer
-from loginrisk.runtime import run_dir
+from loginrisk.runtime import run_dir, write_table
 
 TOKEN_LIMIT = 512
 TOXIC_SCORE = 0.3
@@ -72,3 +82,54 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's near-duplicate links and group; the group's first vector is kept."""
     linked = embedding_links.link_embeddings(read(spark, data_dir, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it is to a half-replaced text and to the next document."""
+    text = F.coalesce("text", F.lit(""))
+    docs = (read(spark, data_dir, "documents").select("doc_id", text.alias("text"))
+            .withColumn("words", sketches.word_hashes(F.col("text")))
+            .select("doc_id", "text", sketches.sketch(F.col("words")).alias("sketch")))
+    size = F.char_length("text")
+    replaced = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - replaced), F.substring("next.text", F.lit(1), replaced))
+    return (sketches.with_next(docs, "doc_id", ["text", "sketch"])
+            .select("doc_id", size.cast("long").alias("n_chars"), "sketch", edited.alias("edited"),
+                    F.col("next.sketch").alias("next_sketch"))
+            .withColumn("words", sketches.word_hashes(F.col("edited")))
+            .withColumn("edited_sketch", sketches.sketch(F.col("words")))
+            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                    sketches.as_text(F.col("sketch")).alias("fingerprint"),
+                    sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+                    sketches.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+                    sketches.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next")))
+
+
+def _spans(column: str):
+    return F.array_join(F.transform(column, lambda x: F.concat_ws(
+        ":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in every document, with counts of the finds by fixed forms."""
+    found = personal_data.find(read(spark, data_dir, "documents"))
+    counts = [personal_data.count_of("fixed", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_spans("fixed"), 256).alias("base_sha256"),
+                        _spans("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back and tell what each record holds.
+
+    A revisit's content is that of the page it refers to.
+    """
+    path = run_dir(spark, "web-archives")
+    web_archives.write_archives(read(spark, data_dir, "pages"), path)
+    pages = write_table(web_archives.read_archives(spark, path).select(
+        F.col("page").cast("long").alias("page_id"), "kind", F.col("refers_to").cast("long").alias("refers_to"),
+        F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("sha1")), run_dir(spark, "archived-pages"))
+    stored = pages.filter("kind = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("bytes").alias("_bytes"), F.col("sha1").alias("_sha1"))
+    return pages.join(stored.dropDuplicates(["refers_to"]), "refers_to", "left").select(
+        "page_id", F.coalesce("bytes", "_bytes").alias("payload_bytes"), F.coalesce("sha1", "_sha1").alias("payload_digest"),
+        F.col("kind").alias("record_type"), "refers_to")
