@@ -13,15 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loginrisk.runtime import ship_package, run_dir, write_table
+from loginrisk.llm.tables import saved
+from loginrisk.runtime import ship_package
 
 
-def crowded(members: DataFrame, name: str) -> DataFrame:
-    """Keep members (``bucket``, ``item``) of buckets with at least two, with the bucket's ``members`` count."""
-    spark = members.sparkSession
+def crowded(members: DataFrame, name: str, at_most: int) -> DataFrame:
+    """Keep members (``bucket``, ``item``) of buckets with at least two, with the bucket's ``members`` count.
+
+    ``at_most`` is a bound on the number of buckets.
+    """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     # Written first, so that the join below can split a busy bucket over tasks.
-    return members.join(write_table(sizes, run_dir(spark, name)), "bucket")
+    return members.join(saved(sizes, name, at_most), "bucket")
 
 
 def tiles(members: DataFrame, block: int) -> DataFrame:

@@ -11,18 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loginrisk.llm.tables import saved
 from loginrisk.runtime import run_dir, write_table
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    return write_table(df, run_dir(df.sparkSession, name))
-
-
-def _tie(pairs: DataFrame) -> DataFrame:
+def _tie(pairs: DataFrame, at_most: int) -> DataFrame:
     """Tie every ``far`` around a ``near`` to the smallest node there."""
     lowest = pairs.groupBy("near").agg(F.least("near", F.min("far")).alias("lowest"))
     # Written first, so that the join can split a node with very many links.
-    return pairs.join(_saved(lowest, "lowest"), "near")
+    return pairs.join(saved(lowest, "lowest", at_most), "near")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,15 +28,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Repeated links, both directions and links to oneself are allowed; links
     with a null end are ignored.
     """
-    links = _saved(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "links")
-    state = None
+    spark = links.sparkSession
+    links = write_table(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .distinct(), run_dir(spark, "links"))
+    size, state = 2 * links.count(), None  # no turn makes more links than twice the first ones
     while True:
         around = links.union(links.select("b", "a")).toDF("near", "far")
-        larger = _tie(around).filter("far > near").select(F.col("far").alias("a"), F.col("lowest").alias("b"))
-        smaller = _tie(larger.distinct().toDF("near", "far"))
-        links = _saved(smaller.select(F.col("near").alias("a"), F.col("lowest").alias("b"))
-                       .union(smaller.filter("far != lowest").select("far", "lowest")).distinct(), "links")
+        larger = _tie(around, size).filter("far > near").select(F.col("far").alias("a"), F.col("lowest").alias("b"))
+        smaller = _tie(larger.distinct().toDF("near", "far"), size)
+        links = saved(smaller.select(F.col("near").alias("a"), F.col("lowest").alias("b"))
+                      .union(smaller.filter("far != lowest").select("far", "lowest")).distinct(), "links", size)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -69,7 +69,7 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     bucket = F.xxhash64("label", F.size("vector"), "table", "mark")
     members = (classes.select("item", "label", "vector", F.posexplode("marks").alias("table", "mark"))
                .select("item", "table", bucket.alias("bucket")))
-    full = crowded(members, "vector-buckets").join(classes.select("item", "label", "vector", "copies", "marks"), "item")
+    full = crowded(members, "vector-buckets", classes.count() * tables // 2).join(classes.select("item", "label", "vector", "copies", "marks"), "item")
 
     def compare(tile: pa.Table) -> pa.RecordBatch | None:
         groups = list(zip(tile.column("table").to_pylist(), tile.column("label").to_pylist(),

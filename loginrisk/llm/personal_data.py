@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loginrisk.llm.tables import saved
 from loginrisk.runtime import run_dir, write_table
 
 #: Strict forms. Possessive loops and the checks of the character before keep each linear in the text.
@@ -102,6 +103,7 @@ def _sure_patterns(seen: DataFrame) -> DataFrame:
     """Score the graph of patterns and values in ``seen`` (kind, pattern, value, seed); return sure (kind, pattern)."""
     edges = write_table(seen.groupBy("kind", "pattern", "value").agg(F.max("seed").alias("seed")),
                         run_dir(seen.sparkSession, "pattern-graph"))
+    size = edges.count()
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
         patterns = scored.groupBy("kind", "pattern").agg(
@@ -110,8 +112,7 @@ def _sure_patterns(seen: DataFrame) -> DataFrame:
                   .agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))).alias("worth")))
         scored = edges.join(values, ["kind", "value"]).withColumn(
             "score", F.when(F.col("seed") == 1, F.lit(1.0)).otherwise(F.col("worth")))
-        scored = write_table(scored.select("kind", "pattern", "value", "seed", "score"),
-                             run_dir(seen.sparkSession, "pattern-scores"))
+        scored = saved(scored.select("kind", "pattern", "value", "seed", "score"), "pattern-scores", size)
     return (scored.groupBy("kind", "pattern").agg(F.avg("score").alias("trust"), F.sum("seed").alias("seeds"))
             .filter((F.col("trust") >= MIN_SCORE) & (F.col("seeds") >= MIN_SEEDS)).select("kind", "pattern"))
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from loginrisk.llm.buckets import Forest, crowded, map_tiles, tiles
 from loginrisk.llm.components import connected_components
+from loginrisk.llm.tables import saved
 from loginrisk.llm.texts import map_texts
 from loginrisk.runtime import run_dir, write_table
 
@@ -125,7 +126,7 @@ def near_fingerprints(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
         return pa.RecordBatch.from_arrays([pa.array([numbers[i] for i, _ in forest.links], pa.int64()),
                                            pa.array([numbers[j] for _, j in forest.links], pa.int64())], names=["a", "b"])
 
-    return map_tiles(tiles(crowded(members, "simhash-shards"), _BLOCK), "a bigint, b bigint", link)
+    return map_tiles(tiles(crowded(members, "simhash-shards", classes.count() * len(signed) // 2), _BLOCK), "a bigint, b bigint", link)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
@@ -137,11 +138,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     marked = write_table(fingerprints(docs, id_col, text_col, words), run_dir(spark, "simhash"))
-    classes = marked.groupBy("bits").agg(F.min(id_col).alias("first_id"))
+    size = marked.count()
+    classes = saved(marked.groupBy("bits").agg(F.min(id_col).alias("first_id")), "simhash-classes", size)
     groups = connected_components(near_fingerprints(classes.select("bits"), max_bits))
     joined = (classes.join(groups, F.col("bits") == F.col("node"), "left")
               .select("bits", "first_id", F.coalesce("component", "bits").alias("group")))
     lowest = joined.groupBy("group").agg(F.min("first_id").alias("component_id"))
     # Written first, so that the last join can split a class with very many copies.
-    named = write_table(joined.join(lowest, "group").select("bits", "component_id"), run_dir(spark, "simhash-groups"))
+    named = saved(joined.join(lowest, "group").select("bits", "component_id"), "simhash-groups", size)
     return marked.join(named, "bits").select(id_col, "bits", "component_id")

@@ -27,7 +27,6 @@ MIN_DOCS, MIN_CHI2 = 3, 15.0
 STEM_LETTERS = (4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
-_MEMO = 300_000
 
 
 def _evidence(word: str) -> list[str]:
@@ -48,20 +47,17 @@ class ToxicityModel:
 
     def scorer(self):
         """A function from a text to its probability and its sentences (start, end, probability)."""
-        known: dict[str, tuple[str, ...]] = {}
+        whole = {e for e in self.weights if not e.endswith("*")}
+        stems = [(n, {e[:n] for e in self.weights if e.endswith("*") and len(e) == n + 1}) for n in STEM_LETTERS]
 
-        def found(word: str) -> tuple[str, ...]:
-            if word not in known:
-                if len(known) >= _MEMO:
-                    known.clear()
-                known[word] = tuple(e for e in _evidence(word) if e in self.weights)
-            return known[word]
+        def suspicious(words: set[str]) -> bool:
+            return not whole.isdisjoint(words) or any(not known.isdisjoint([w[:n] for w in words]) for n, known in stems)
 
         def score(text: str) -> tuple[float, list[tuple[int, int, float]]]:
             clean, sentences = 1 - self.leak, []
-            if any(map(found, _words(text))):
+            if suspicious(_words(text)):
                 for match in _SENTENCE.finditer(text):
-                    evidence = {e for word in _words(match[0]) for e in found(word)}
+                    evidence = {e for word in _words(match[0]) for e in _evidence(word) if e in self.weights}
                     if evidence:
                         toxic = _logistic(self.bias + sum(self.weights[e] for e in evidence))
                         sentences.append((match.start(), match.end(), float(toxic)))
