@@ -42,7 +42,9 @@ def _split(counts: DataFrame) -> DataFrame:
     c = c.join(totals, keys)
     n2, s2, q2 = F.col("_nt") - F.col("_n"), F.col("_st") - F.col("_s"), F.col("_qt") - F.col("_q")
     cost = (F.col("_q") - F.col("_s") * F.col("_s") / F.col("_n")) + (q2 - s2 * s2 / n2)
-    cand = c.filter((F.col("_k") >= 2) & (n2 > 0)).withColumn("_cost", F.bround(cost, 6))
+    # Costs count as equal within a millionth of a millionth of the unsplit cost, whatever the values' scale.
+    whole = F.col("_qt") - F.col("_st") * F.col("_st") / F.col("_nt")
+    cand = c.filter((F.col("_k") >= 2) & (n2 > 0)).withColumn("_cost", F.round(cost / whole * 1e12))
     return cand.groupBy(*keys).agg(F.min_by("value", F.struct("_cost", "_n")).alias("cut"), F.max("_k").alias("_k"))
 
 

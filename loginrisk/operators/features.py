@@ -81,7 +81,7 @@ def standardize(sessions: DataFrame, min_samples: int = 2) -> DataFrame:
     aggs = []
     for f in config.NUMERIC_FEATURES:
         x = _num(f)
-        aggs += [F.avg(x).alias(f"{f}__m"), F.stddev_pop(x).alias(f"{f}__s"), F.count(F.col(f)).alias(f"{f}__c")]
+        aggs += [F.avg(x).alias(f"{f}__m"), F.when(F.min(x) == F.max(x), 0.0).otherwise(F.stddev_pop(x)).alias(f"{f}__s"), F.count(F.col(f)).alias(f"{f}__c")]
     num = s.groupBy("user_id").agg(F.count("*").alias("n"), *aggs)
     num_rows = num.select("user_id", "n", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f"{f}__m").alias("mean"), F.col(f"{f}__s").alias("sd"),

@@ -17,8 +17,12 @@ CFG = scoring.config.DetectorConfig()
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(data_dir))
+    """The table as a stream, whether it is a folder of part files or a single file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(tables.table_path(data_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def build_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

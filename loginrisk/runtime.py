@@ -8,7 +8,6 @@ executor only recomputes from the last written table.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,20 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
-
-    On a local session without one, a fresh temporary folder is created and
-    registered, so tests and single-machine runs work unchanged.
-    """
+    """The cluster's shared checkpoint folder, which the session must name."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        path = tempfile.mkdtemp(prefix="loginrisk-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
@@ -53,10 +44,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)
-
-
 _SHIPPED: set[str] = set()
 
 

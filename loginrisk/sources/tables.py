@@ -91,8 +91,7 @@ SESSION_SCHEMA = T.StructType([
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:
