@@ -128,8 +128,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = write_table(web_archives.read_archives(spark, path).select(
         F.col("page").cast("long").alias("page_id"), "kind", F.col("refers_to").cast("long").alias("refers_to"),
         F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("sha1")), run_dir(spark, "archived-pages"))
-    stored = pages.filter("kind = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("bytes").alias("_bytes"), F.col("sha1").alias("_sha1"))
-    return pages.join(stored.dropDuplicates(["refers_to"]), "refers_to", "left").select(
-        "page_id", F.coalesce("bytes", "_bytes").alias("payload_bytes"), F.coalesce("sha1", "_sha1").alias("payload_digest"),
+    # Only revisits look for their content, in a table written first, so the join can split a very common content.
+    answers, revisits = pages.filter("kind = 'response'"), pages.filter("kind != 'response'")
+    stored = write_table(answers.select(F.col("page_id").alias("refers_to"), "bytes", "sha1").dropDuplicates(["refers_to"]),
+                         run_dir(spark, "archived-contents"))
+    return answers.union(revisits.drop("bytes", "sha1").join(stored, "refers_to", "left").select(answers.columns)).select(
+        "page_id", F.col("bytes").alias("payload_bytes"), F.col("sha1").alias("payload_digest"),
         F.col("kind").alias("record_type"), "refers_to")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loginrisk.llm.texts import map_texts, strings
 from loginrisk.llm.tokenizers import TokenizerFile
+from loginrisk.runtime import run_dir, write_table
 
 CACHE_SCHEMA = "content string, n_tokens bigint, tokenizer string"
 
@@ -51,4 +52,6 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str, id_
     (map_texts(misses, "_text", "content string, n_tokens bigint", run)
      .withColumn("tokenizer", F.lit(tokenizer.version)).write.mode("append").parquet(cache_path))
     narrow = keyed.select(id_col, F.octet_length("_text").cast("long").alias("n_bytes"), "content")
-    return narrow.join(stored(), "content", "left").select(id_col, "n_bytes", "n_tokens")
+    # Written first, so that the join can split a content with very many copies.
+    known = write_table(stored(), run_dir(spark, "known-counts"))
+    return narrow.join(known, "content", "left").select(id_col, "n_bytes", "n_tokens")
