@@ -86,8 +86,7 @@ class SvmParams:
     gamma: str | float = "scale"
     degree: int = 3
     coef0: float = 0.0
-    tol: float = 1e-3
-    max_iter: int = 100_000
+    tol: float = 1e-4
     seed: int = 42  # picks the pool of rows that very busy groups are solved over
 
 

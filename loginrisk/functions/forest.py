@@ -33,24 +33,12 @@ def group_seed(seed: int, *parts: str) -> int:
     return int(h[:16], 16)
 
 
-def weighted_percentile(values: np.ndarray, counts: np.ndarray, q: float) -> float:
-    """NumPy's linear-interpolation percentile of the rows the counts expand to."""
-    order = np.argsort(values, kind="stable")
-    v, c = values[order], counts[order]
-    n = int(c.sum())
-    pos = (n - 1) * q / 100.0
-    lo, hi = int(np.floor(pos)), int(np.ceil(pos))
-    cum = np.cumsum(c)
-    vlo = v[np.searchsorted(cum, lo + 1)]
-    vhi = v[np.searchsorted(cum, hi + 1)]
-    return float(vlo + (vhi - vlo) * (pos - lo))
-
-
-def _sample(rng: np.random.Generator, counts: np.ndarray, psi: int) -> np.ndarray:
-    """Counts of each distinct value in a sample of psi rows drawn without replacement."""
-    if psi >= counts.sum():
-        return counts.copy()
-    return rng.multivariate_hypergeometric(counts, psi)
+def sampled_ranks(n: int, n_trees: int, max_samples: int, seed: int) -> np.ndarray:
+    """The rows that each tree samples without replacement, as ranks below ``n``: one sorted line per tree."""
+    if n <= max_samples:
+        return np.tile(np.arange(n), (n_trees, 1))
+    rng = np.random.default_rng(seed)
+    return np.sort([rng.choice(n, max_samples, replace=False, shuffle=False) for _ in range(n_trees)], axis=1)
 
 
 def _grow_numeric_forest(rng, samples: np.ndarray, limit: int):
@@ -101,33 +89,27 @@ def _path_numeric(tree, x: np.ndarray) -> np.ndarray:
     return h[np.searchsorted(bounds, x, side="left")]
 
 
-def fit_numeric(values: np.ndarray, counts: np.ndarray, n_trees: int, max_samples: int,
-                contamination: float, seed: int):
-    """Fit a forest; return (cuts, interval scores, training-value scores, offset, psi)."""
-    n = int(counts.sum())
-    psi = min(max_samples, n)
-    limit = int(np.ceil(np.log2(max(psi, 2))))
-    rng = np.random.default_rng(seed)
-    order = np.argsort(values, kind="stable")
-    values, counts = values[order].astype(float), counts[order]
-    if psi >= n:
-        samples = np.tile(np.repeat(values, counts), (n_trees, 1))
-    else:
-        samples = np.stack([np.repeat(values, _sample(rng, counts, psi)) for _ in range(n_trees)])
-    all_cuts, trees = _grow_numeric_forest(rng, samples, limit)
-    cuts = np.unique(all_cuts)
-    reps = np.append(cuts, cuts[-1] + 1.0) if len(cuts) else np.array([values[0]], dtype=float)
-    norm = float(avg_path(psi)) if psi > 1 else 1.0
-
-    def score(x):
-        h = np.mean([_path_numeric(tr, x) for tr in trees], axis=0)
-        return -np.power(2.0, -h / norm)
-
-    s_train = score(values)
-    offset = weighted_percentile(s_train, counts, 100.0 * contamination)
-    s_train_out = np.empty_like(s_train)
-    s_train_out[order] = s_train - offset
-    return cuts, score(reps) - offset, s_train_out, offset, psi
+def _scores(paths: np.ndarray, psi: int) -> np.ndarray:
+    return -np.power(2.0, -paths / (float(avg_path(psi)) if psi > 1 else 1.0))
+
+
+def _depth_limit(psi: int) -> int:
+    return int(np.ceil(np.log2(max(psi, 2))))
+
+
+def fit_numeric(values: np.ndarray, ends: np.ndarray, n: int, n_trees: int, max_samples: int,
+                seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fit a forest to ``n`` rows; return its cuts and the score of each interval between them.
+
+    ``values`` ascend, and ``ends`` has the number of rows up to each value.
+    Values that no tree samples can be left out.
+    """
+    samples = values[np.searchsorted(ends, sampled_ranks(n, n_trees, max_samples, seed), side="right")]
+    psi = samples.shape[1]
+    cuts, trees = _grow_numeric_forest(np.random.default_rng([seed, 1]), samples, _depth_limit(psi))
+    cuts = np.unique(cuts)
+    inside = np.append(cuts, cuts[-1] + 1.0) if len(cuts) else values[:1]
+    return cuts, _scores(np.mean([_path_numeric(tree, inside) for tree in trees], axis=0), psi)
 
 
 def _categorical_paths(rng, samples: np.ndarray, limit: int) -> np.ndarray:
@@ -179,22 +161,23 @@ def _categorical_paths(rng, samples: np.ndarray, limit: int) -> np.ndarray:
     return result
 
 
-def fit_categorical(counts: np.ndarray, n_trees: int, max_samples: int, contamination: float, seed: int):
-    """Fit a forest on one-hot categories; ``counts[0]`` is the NULL count.
+def fit_categorical(columns: np.ndarray, ends: np.ndarray, n: int, n_trees: int, max_samples: int,
+                    seed: int) -> np.ndarray:
+    """Fit a forest to ``n`` rows of one-hot categories; return the score of each column.
 
-    Returns (score per category index incl. 0 = NULL/unseen, offset, psi).
+    ``columns`` has each category's column from 1 up, and 0 for NULL; ``ends``
+    the number of rows up to it. Column 0 also holds the score of unseen
+    categories, which those that no tree samples share.
     """
-    n = int(counts.sum())
-    psi = min(max_samples, n)
-    limit = int(np.ceil(np.log2(max(psi, 2))))
-    rng = np.random.default_rng(seed)
-    if psi >= n:
-        samples = np.tile(counts, (n_trees, 1))
-    else:
-        samples = np.stack([_sample(rng, counts, psi) for _ in range(n_trees)])
-    paths = _categorical_paths(rng, samples, limit)
-    norm = float(avg_path(psi)) if psi > 1 else 1.0
-    s = -np.power(2.0, -paths.mean(axis=0) / norm)
-    present = counts > 0
-    offset = weighted_percentile(s[present], counts[present], 100.0 * contamination)
-    return s - offset, offset, psi
+    drawn = np.searchsorted(ends, sampled_ranks(n, n_trees, max_samples, seed), side="right")
+    sampled = np.sort(columns[drawn], axis=1)
+    psi, trees = sampled.shape[1], np.arange(n_trees)[:, None]
+    # Each tree numbers its own categories, so its tables stay as narrow as its sample.
+    first = np.diff(sampled, axis=1, prepend=0) > 0
+    own = np.cumsum(first, axis=1)
+    width = int(own.max()) + 1
+    counts = np.bincount((own + width * trees).ravel(), minlength=n_trees * width).reshape(n_trees, width)
+    paths = _categorical_paths(np.random.default_rng([seed, 1]), counts, _depth_limit(psi))
+    more = np.take_along_axis(paths, own, axis=1) - paths[:, :1]
+    total = paths[:, 0].sum() + np.bincount(sampled[first], more[first], int(columns.max()) + 1)
+    return _scores(total / n_trees, psi)

@@ -53,8 +53,8 @@ def kernel_row(pts: Points, i: int, kernel: str, gamma: float, degree: int, coef
 
 
 def solve(pts: Points, bounds: np.ndarray, nu: float, kernel: str, gamma: float, degree: int = 3,
-          coef0: float = 0.0, tol: float = 1e-3, max_iter: int = 100_000):
-    """Return (alpha per point, rho) by SMO with the maximal violating pair."""
+          coef0: float = 0.0, tol: float = 1e-4):
+    """Return (alpha per point, rho) by SMO with the maximal violating pair, solved until ``tol`` is met."""
     m = len(pts)
     c = bounds.astype(float)
     total = nu * c.sum()
@@ -81,7 +81,7 @@ def solve(pts: Points, bounds: np.ndarray, nu: float, kernel: str, gamma: float,
         grad += alpha[i] * row(i)
     diag = np.array([kernel_row(pts, i, kernel, gamma, degree, coef0)[i] for i in range(m)]) if m <= 2048 else None
     eps = 1e-12
-    for _ in range(max_iter):
+    while True:
         up = alpha < c - eps
         low = alpha > eps
         if not up.any() or not low.any():

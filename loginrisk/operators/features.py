@@ -25,6 +25,8 @@ def eligible_sessions(sessions: DataFrame, min_samples: int = 2) -> DataFrame:
     skewed partition.
     """
     s = sessions.filter(F.col("user_id").isNotNull())
+    if min_samples <= 1:
+        return s
     counts = s.groupBy("user_id").agg(F.count("*").alias("_n")).filter(F.col("_n") >= min_samples)
     return s.join(counts.select("user_id"), "user_id", "left_semi")
 

@@ -1,145 +1,118 @@
 """Isolation forests per user and feature, fitted in parallel with applyInPandas.
 
-Input groups are the distinct values of one (user, feature) with counts, so
-a group is at most the feature's distinct values, never the user's rows;
-a group with more than POOL distinct values is fitted from a seeded pool.
-The result holds two kinds of rows: ``model`` rows (one per user and
-feature: a step function for numbers, a score per category otherwise) and
-``point`` rows (the score of each training value, used for history).
+Input groups are the distinct values of one (user, feature) with counts. Each
+tree samples rows by their rank among all rows of its group. Running counts
+tell which values these ranks fall on, so a group brings no more values to the
+task that fits it than its trees sample, whatever its size. Training values are
+then scored in pieces of bounded size.
+
+The result holds two kinds of rows: ``model`` rows (one per user and feature:
+a step function for numbers, a score per category otherwise) and ``point`` rows
+(the score of each training value, used for history).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import runtime
 from ..config import CATEGORICAL_FEATURES, ForestParams
 from ..functions import forest
 from . import ordering
 
-POOL = 1 << 16  # distinct values fitted in one task; busier groups are fitted from a pool this size
+PIECE_ROWS = 1 << 18  # training rows whose values one task scores
 STRIDE = 128  # cuts per slice in two-level step-function lookups
+KEYS = ["user_id", "feature"]
+
+_FOREST = ("user_id string, feature string, cuts array<double>, scores array<double>, cats array<string>, "
+           "cat_scores array<double>, unseen_score double, psi int, n bigint")
+_SCORED = "user_id string, feature string, num double, cat string, cnt bigint, raw_score double"
+
+
+def _ranked(points: DataFrame) -> DataFrame:
+    """Add ``end``, the number of the group's rows up to each value, and ``piece``. Categories stand in hash order."""
+    at = F.coalesce(F.col("num"), F.xxhash64("cat").cast("double"))
+    p = points.select(*KEYS, "num", "cat", F.col("cnt").cast("long").alias("cnt"), F.col("n").cast("long").alias("n"),
+                      at.alias("_at"))
+    ends = ordering.running_sums(ordering.quantile_bucket(p, KEYS, "_at", size_col="n"), KEYS, ["_at", "cat"],
+                                 {"end": F.col("cnt")}, F.col("_vb"))
+    return ends.select(*KEYS, "num", "cat", "cnt", "n", "end", F.floor(F.col("end") / PIECE_ROWS).alias("piece"))
+
 
-MODEL_SCHEMA = T.StructType([
-    T.StructField("row_type", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("feature", T.StringType()),
-    T.StructField("num", T.DoubleType()),
-    T.StructField("cat", T.StringType()),
-    T.StructField("raw_score", T.DoubleType()),
-    T.StructField("cuts", T.ArrayType(T.DoubleType())),
-    T.StructField("scores", T.ArrayType(T.DoubleType())),
-    T.StructField("cats", T.ArrayType(T.StringType())),
-    T.StructField("cat_scores", T.ArrayType(T.DoubleType())),
-    T.StructField("unseen_score", T.DoubleType()),
-    T.StructField("offset", T.DoubleType()),
-    T.StructField("psi", T.IntegerType()),
-    T.StructField("n", T.LongType()),
-])
-
-
-def _fitter(params: ForestParams, with_points: bool = True):
-    """Fit one group. Without points, the model keeps raw scores (offset 0)."""
+def _sampled(params: ForestParams) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Leave out values that no tree samples. Groups with fewer rows than all samples together pass as they are."""
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            busy = pdf["n"] > params.n_estimators * params.max_samples
+            yield pdf[~busy]
+            for (user, feature, n), rows in pdf[busy].groupby([*KEYS, "n"]):
+                ranks = np.unique(forest.sampled_ranks(int(n), params.n_estimators, params.max_samples,
+                                                       forest.group_seed(params.seed, user, feature)))
+                end = rows["end"].to_numpy()
+                yield rows[np.searchsorted(ranks, end) > np.searchsorted(ranks, end - rows["cnt"].to_numpy())]
+
+    return keep
+
+
+def _fitter(params: ForestParams) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        user, feat = pdf["user_id"].iloc[0], pdf["feature"].iloc[0]
-        seed = forest.group_seed(params.seed, user, feat)
-        counts = pdf["cnt"].to_numpy(dtype=np.int64)
-        n = int(pdf["n"].iloc[0]) if "n" in pdf else int(counts.sum())
-        rows = []
-        base = dict(user_id=user, feature=feat, num=None, cat=None, raw_score=None, cuts=None, scores=None,
-                    cats=None, cat_scores=None, unseen_score=None, offset=None, psi=None, n=n)
-        if feat in CATEGORICAL_FEATURES:
-            cats = pdf["cat"].tolist()
-            seen = [c for c in cats if c is not None]
-            order = sorted(seen)
-            cnt = np.zeros(len(order) + 1, dtype=np.int64)
-            for c, k in zip(cats, counts):
-                cnt[0 if c is None else order.index(c) + 1] += k
-            s, offset, psi = forest.fit_categorical(cnt, params.n_estimators, params.max_samples,
-                                                    params.contamination, seed)
-            if not with_points:
-                s, offset = s + offset, 0.0
-            rows.append({**base, "row_type": "model", "cats": order, "cat_scores": [float(x) for x in s[1:]],
-                         "unseen_score": float(s[0]), "offset": offset, "psi": psi})
-            for c in cats if with_points else []:
-                rows.append({**base, "row_type": "point", "cat": c,
-                             "raw_score": float(s[0] if c is None else s[order.index(c) + 1])})
+        pdf = pdf.sort_values("end")
+        user, feature, n = pdf["user_id"].iloc[0], pdf["feature"].iloc[0], int(pdf["n"].iloc[0])
+        settings = (n, params.n_estimators, params.max_samples, forest.group_seed(params.seed, user, feature))
+        ends, row = pdf["end"].to_numpy(), dict.fromkeys(["cuts", "scores", "cats", "cat_scores", "unseen_score"])
+        if feature in CATEGORICAL_FEATURES:
+            seen = pdf["cat"].notna().to_numpy()
+            scores = forest.fit_categorical(np.where(seen, np.cumsum(seen), 0), ends, *settings)
+            row |= {"cats": pdf["cat"][seen].tolist(), "cat_scores": scores[1:].tolist(), "unseen_score": float(scores[0])}
         else:
-            vals = pdf["num"].to_numpy(dtype=float)
-            cuts, sc, st, offset, psi = forest.fit_numeric(vals, counts, params.n_estimators, params.max_samples,
-                                                           params.contamination, seed)
-            if not with_points:
-                sc, offset = sc + offset, 0.0
-            rows.append({**base, "row_type": "model", "cuts": [float(x) for x in cuts],
-                         "scores": [float(x) for x in sc], "offset": offset, "psi": psi})
-            for v, s in zip(vals, st) if with_points else []:
-                rows.append({**base, "row_type": "point", "num": float(v), "raw_score": float(s)})
-        return pd.DataFrame(rows, columns=[f.name for f in MODEL_SCHEMA.fields])
+            cuts, scores = forest.fit_numeric(pdf["num"].to_numpy(dtype=float), ends, *settings)
+            row |= {"cuts": cuts.tolist(), "scores": scores.tolist()}
+        return pd.DataFrame([{"user_id": user, "feature": feature, **row, "psi": min(params.max_samples, n), "n": n}])
 
     return fit
 
 
-def _pool(big: DataFrame, params: ForestParams) -> DataFrame:
-    """A seeded thinning of a busy group to about POOL rows.
-
-    Each distinct value keeps its count times POOL / n, rounded up or down
-    at random (a hash of the value and the seed), so every row has the same
-    chance to be in the pool and the trees' samples drawn from it are
-    uniform samples of all the group's rows.
-    """
-    u = F.pmod(F.xxhash64(F.lit(params.seed), "user_id", "feature", "num", "cat"), F.lit(1 << 30)) / float(1 << 30)
-    kept = F.floor(F.col("cnt") * (F.lit(float(POOL)) / F.col("n")) + u).cast("long")
-    return big.select("user_id", "feature", "num", "cat", kept.alias("cnt"), "n").filter(F.col("cnt") > 0)
-
-
-def _finish_big(model: DataFrame, points: DataFrame, params: ForestParams) -> DataFrame:
-    """Training scores and the contamination offset of pooled fits, over all rows."""
-    keys = ["user_id", "feature"]
-    m = model.drop("num", "cat", "raw_score")
-    raw = points.select(*keys, "num", "cat", "cnt").join(with_coarse(m), keys).select(
-        *keys, "num", "cat", "cnt", value_score(F.col("num"), F.col("cat"), F.col("feature")).alias("raw_score"))
-    raw = runtime.materialize(raw)
-    offs = ordering.weighted_percentiles(raw.filter(F.col("raw_score").isNotNull()), keys, "raw_score", "cnt",
-                                         [params.contamination]).withColumnRenamed("_p0", "_off")
-    fields = [f.name for f in MODEL_SCHEMA.fields]
-    o = F.col("_off")
-    fixed = m.join(offs, keys).select(
-        F.lit("model").alias("row_type"), *keys, F.lit(None).cast("double").alias("num"),
-        F.lit(None).cast("string").alias("cat"), F.lit(None).cast("double").alias("raw_score"), "cuts",
-        F.transform("scores", lambda x: x - o).alias("scores"), "cats",
-        F.transform("cat_scores", lambda x: x - o).alias("cat_scores"), (F.col("unseen_score") - o).alias("unseen_score"),
-        o.alias("offset"), "psi", "n")
-    pts = raw.join(offs, keys).join(m.select(*keys, "psi", "n"), keys).select(
-        F.lit("point").alias("row_type"), *keys, "num", "cat", (F.col("raw_score") - o).alias("raw_score"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in MODEL_SCHEMA.fields
-          if f.name in ("cuts", "scores", "cats", "cat_scores", "unseen_score", "offset")], "psi", "n")
-    return fixed.select(*fields).unionByName(pts.select(*fields))
+def _score_piece(points: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """Raw scores of some training values of one group."""
+    m = model.iloc[0]
+    if m["feature"] in CATEGORICAL_FEATURES:
+        scores = points["cat"].map(dict(zip(m["cats"], m["cat_scores"]))).astype(float).fillna(m["unseen_score"])
+    else:
+        scores = np.asarray(m["scores"])[np.searchsorted(np.asarray(m["cuts"], float), points["num"], side="left")]
+    return points[[*KEYS, "num", "cat", "cnt"]].assign(raw_score=scores)
 
 
 def iforest_fit(points: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """Fit a forest for every (user, feature) group of ``points``.
 
-    A group with at most POOL distinct values is fitted from all of them in
-    one task. A busier group is fitted from a seeded pool of about POOL of
-    its rows (the trees sample max_samples rows each in any case); its
-    training scores and contamination offset are then computed over all of
-    its rows by Spark.
+    Scores are relative to the group's offset, the ``contamination`` quantile
+    of its training rows' scores.
     """
     runtime.ship_package(points.sparkSession)
-    keys = ["user_id", "feature"]
-    pts = points.select(*keys, "num", "cat", "cnt")
-    sizes = pts.groupBy(*keys).agg(F.count("*").alias("_d"), F.sum("cnt").alias("n"))
-    sized = pts.join(sizes, keys)
-    small = runtime.spread_groups(sized.filter(F.col("_d") <= POOL).select(*keys, "num", "cat", "cnt"), *keys)
-    fitted = small.groupBy(*keys).applyInPandas(_fitter(params), MODEL_SCHEMA)
-    big = sized.filter(F.col("_d") > POOL)
-    pooled = runtime.spread_groups(_pool(big, params), *keys)
-    big_model = pooled.groupBy(*keys).applyInPandas(_fitter(params, with_points=False), MODEL_SCHEMA)
-    return fitted.unionByName(_finish_big(big_model, big, params))
+    ranked = runtime.materialize(_ranked(points))
+    sampled = runtime.spread_groups(ranked.mapInPandas(_sampled(params), ranked.schema), *KEYS)
+    forests = runtime.materialize(sampled.groupBy(*KEYS).applyInPandas(_fitter(params), _FOREST))
+
+    part, of_part = [*KEYS, "piece"], [*KEYS, "of_piece"]
+    pieces = forests.join(ranked.select(*KEYS, F.col("piece").alias("of_piece")).distinct(), KEYS)
+    raw = runtime.materialize(
+        runtime.spread_groups(ranked, *part).groupBy(*part)
+        .cogroup(runtime.spread_groups(pieces, *of_part).groupBy(*of_part)).applyInPandas(_score_piece, _SCORED))
+    offsets = ordering.weighted_percentiles(raw, KEYS, "raw_score", "cnt", [params.contamination])
+
+    low = F.col("_p0")
+    models = forests.join(offsets, KEYS).select(
+        F.lit("model").alias("row_type"), *KEYS, "cuts", F.transform("scores", lambda x: x - low).alias("scores"), "cats",
+        F.transform("cat_scores", lambda x: x - low).alias("cat_scores"), (F.col("unseen_score") - low).alias("unseen_score"),
+        low.alias("offset"), "psi", "n")
+    scored = raw.join(offsets, KEYS).select(
+        F.lit("point").alias("row_type"), *KEYS, "num", "cat", (F.col("raw_score") - low).alias("raw_score"))
+    return models.unionByName(scored, allowMissingColumns=True)
 
 
 def point_scores(model: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Each model sees one feature of one user. Numeric points are the user's
 distinct values on a number line; with counts attached, a value's k nearest
 rows lie among the k distinct values on either side, so a sliding window of
-11 sorted points holds every candidate. The sorted values are cut into
+2k + 1 sorted points holds every candidate. The sorted values are cut into
 chunks of a fixed rank range that borrow a few rows from their neighbours,
 so the windows of one busy account run in many tasks. Categorical points
 are the user's categories (NULL is the all-zero one-hot vector); after
@@ -13,7 +13,8 @@ with the smallest w.
 
 Fitting follows the novelty-mode definition: in fitting a row is not its
 own neighbour (its duplicates are); in scoring every training row is a
-candidate. k = min(n_neighbors, n - 1); ties go to the smaller value.
+candidate. k = min(n_neighbors, n - 1); distances are compared in whole
+millionths (microseconds of durations), and ties go to the smaller value.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from pyspark.sql import functions as F
 from ..config import CATEGORICAL_FEATURES, LofParams
 from . import ordering
 
-SPAN = 5  # candidate values on each side; k never exceeds it
-HALO = 3 * SPAN  # rows a chunk borrows from each neighbour: k-distance, density, neighbourhood
 CHUNK = 1 << 16  # ranked values fitted together by one task
 
 _KNN = """aggregate({arr},
@@ -39,7 +38,7 @@ _KNN = """aggregate({arr},
 
 def _num_cands(arr: str, x: str, self_discount: bool) -> str:
     minus = f" - IF(e.num = {x}, 1, 0)" if self_discount else ""
-    return (f"array_sort(transform({arr}, e -> named_struct('d', abs(e.num - {x}) / scale, 'tie', e.num, "
+    return (f"array_sort(transform({arr}, e -> named_struct('d', round(abs(e.num - {x}) * 1e6) / 1e6 / scale, 'tie', e.num, "
             f"'m', e.cnt{minus}, 'kdist', e.kdist, 'lrd', e.lrd)))")
 
 
@@ -62,10 +61,10 @@ def _lrd(acc: F.Column, params: LofParams) -> F.Column:
     return F.lit(1.0) / (acc["rs"] / F.col("k") + F.lit(params.epsilon))
 
 
-def _chunked(p: DataFrame, keys: list[str]) -> DataFrame:
+def _chunked(p: DataFrame, keys: list[str], halo: int) -> DataFrame:
     """Rank the values of each (user, feature) and cut the ranks into chunks.
 
-    Each chunk also receives the HALO nearest rows of its neighbouring
+    Each chunk also receives the ``halo`` nearest rows of its neighbouring
     chunks (``_core`` false), enough for the three chained neighbourhood
     windows of the fit to be exact for the chunk's own rows. A busy
     (user, feature) is thus fitted by many tasks.
@@ -79,8 +78,8 @@ def _chunked(p: DataFrame, keys: list[str]) -> DataFrame:
         F.struct(own.alias("c"), F.lit(True).alias("core")),
         F.struct((own - 1).alias("c"), F.lit(False).alias("core")),
         F.struct((own + 1).alias("c"), F.lit(False).alias("core"))),
-        lambda h: h["core"] | ((h["c"] == own - 1) & (at < HALO) & (own > 0))
-        | ((h["c"] == own + 1) & (at >= CHUNK - HALO)))
+        lambda h: h["core"] | ((h["c"] == own - 1) & (at < halo) & (own > 0))
+        | ((h["c"] == own + 1) & (at >= CHUNK - halo)))
     return ranked.select("*", F.explode(homes).alias("_h")).select(
         "*", F.col("_h.c").alias("_chunk"), F.col("_h.core").alias("_core")).drop("_h", "_vb")
 
@@ -90,8 +89,9 @@ def _numeric_model(points: DataFrame, scalers: DataFrame, params: LofParams) ->
     sc = scalers.filter(F.col("category").isNull()).select("user_id", "feature", "scale")
     p = points.filter(~F.col("feature").isin(*CATEGORICAL_FEATURES)).join(sc, keys)
     p = p.withColumn("k", F.least(F.lit(params.n_neighbors), F.col("n") - 1).cast("long"))
-    p = _chunked(p, keys)
-    w = Window.partitionBy(*keys, "_chunk").orderBy("num").rowsBetween(-SPAN, SPAN)
+    # k-distance, density and neighbourhood each look n_neighbors values further.
+    p = _chunked(p, keys, 3 * params.n_neighbors)
+    w = Window.partitionBy(*keys, "_chunk").orderBy("num").rowsBetween(-params.n_neighbors, params.n_neighbors)
 
     p = p.withColumn("_c", F.collect_list(F.struct("num", "cnt", F.lit(None).cast("double").alias("kdist"),
                                                     F.lit(None).cast("double").alias("lrd"))).over(w))
@@ -104,10 +104,10 @@ def _numeric_model(points: DataFrame, scalers: DataFrame, params: LofParams) ->
                                            "nbhd", "rank")
 
 
-def _top(model: DataFrame, fields: list[str]) -> DataFrame:
-    """Per (user, feature): the SPAN + 2 categorical points with the smallest w."""
+def _top(model: DataFrame, fields: list[str], params: LofParams) -> DataFrame:
+    """Per (user, feature): the n_neighbors + 2 categorical points with the smallest w."""
     w = Window.partitionBy("user_id", "feature").orderBy("w", "cat")
-    return (model.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= SPAN + 2)
+    return (model.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= params.n_neighbors + 2)
             .groupBy("user_id", "feature").agg(F.collect_list(F.struct(*fields)).alias("top")))
 
 
@@ -119,10 +119,10 @@ def _categorical_model(points: DataFrame, scalers: DataFrame, params: LofParams)
                  F.least(F.lit(params.n_neighbors), F.col("n") - 1).cast("long").alias("k"),
                  F.when(F.col("cat").isNull(), F.lit(0.0)).otherwise(1.0 / (F.col("scale") * F.col("scale"))).alias("w"))
     none = F.lit(None).cast("double")
-    t1 = _top(p.withColumn("kdist", none).withColumn("lrd", none), ["w", "cat", "cnt", "kdist", "lrd"])
+    t1 = _top(p.withColumn("kdist", none).withColumn("lrd", none), ["w", "cat", "cnt", "kdist", "lrd"], params)
     p = (p.join(t1, ["user_id", "feature"]).withColumn("_self", F.struct("cnt", none.alias("kdist"), none.alias("lrd")))
          .withColumn("kdist", _knn(_cat_cands("top", "cat", "w", "_self", True))["kd"]).drop("top", "_self"))
-    t2 = _top(p.withColumn("lrd", none), ["w", "cat", "cnt", "kdist", "lrd"])
+    t2 = _top(p.withColumn("lrd", none), ["w", "cat", "cnt", "kdist", "lrd"], params)
     p = (p.join(t2, ["user_id", "feature"]).withColumn("_self", F.struct("cnt", "kdist", none.alias("lrd")))
          .withColumn("lrd", _lrd(_knn(_cat_cands("top", "cat", "w", "_self", True)), params)).drop("top", "_self"))
     return p
@@ -177,7 +177,7 @@ def lof_scores(model: tuple[DataFrame, DataFrame], queries: DataFrame,
     selfp = cat_model.select(F.col("user_id").alias("_pu"), F.col("feature").alias("_pf"), F.col("cat").alias("_sc"),
                              F.struct("cnt", "kdist", "lrd", "w").alias("_self"))
     kk = cat_model.groupBy(*keys).agg(F.max("k").alias("k"))
-    top = _top(cat_model, ["w", "cat", "cnt", "kdist", "lrd"])
+    top = _top(cat_model, ["w", "cat", "cnt", "kdist", "lrd"], params)
     j = (qc.join(kk, keys).join(top, keys)
          .join(selfp, (F.col("user_id") == F.col("_pu")) & (F.col("feature") == F.col("_pf"))
                & F.col("key").eqNullSafe(F.col("_sc")), "left")

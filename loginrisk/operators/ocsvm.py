@@ -52,6 +52,7 @@ def _fitter(params: SvmParams, with_points: bool = True):
     """Fit one group; a pooled group brings its whole group's category sums along."""
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         user, feat = pdf["user_id"].iloc[0], pdf["feature"].iloc[0]
+        pdf = pdf.sort_values(["num", "cat"], ignore_index=True)  # the solver's path depends on the order
         counts = pdf["cnt"].to_numpy(dtype=np.int64)
         n = int(pdf["n"].iloc[0]) if "n" in pdf else int(counts.sum())
         base = dict(user_id=user, feature=feat, num=None, cat=None, raw_score=None, sv=None, s_const=None,
@@ -80,7 +81,7 @@ def _fitter(params: SvmParams, with_points: bool = True):
             gamma = _gamma(params, 1, var)
             s_const = 0.0
         alpha, rho = svm.solve(pts, counts, params.nu, params.kernel, gamma, params.degree, params.coef0,
-                               params.tol, params.max_iter)
+                               params.tol)
         dec = svm.decision(pts, alpha, rho, params.kernel, gamma, params.degree, params.coef0)
         sv = []
         for i in np.nonzero(alpha > 0)[0]:

@@ -28,10 +28,10 @@ class FittedModels:
     scalers: DataFrame
     model: object
 
-    def history_raw(self) -> DataFrame:
+    def history_raw(self, cfg: config.DetectorConfig) -> DataFrame:
         """Raw score of each distinct training value."""
         if self.detector == "lof":
-            return lof.lof_scores(self.model, self.points)
+            return lof.lof_scores(self.model, self.points, cfg.lof)
         if self.detector == "iforest":
             return iforest.point_scores(self.model)
         return ocsvm.point_scores(self.model)
@@ -118,7 +118,7 @@ def score_history(sessions: DataFrame, det: Detector, cfg: config.DetectorConfig
     fm = fitted or fit_detector(det.name, eligible, cfg)
     target = eligible if only is None else eligible.join(only.select("auth_id").distinct(), "auth_id", "left_semi")
     long = fx.long_features(target, ["user_id", "auth_id"])
-    scored = _join_raw(long, fm.history_raw())
+    scored = _join_raw(long, fm.history_raw(cfg))
     totals = weighted_scores(scored, det, ["auth_id"])
     return target.select(*SESSION_OUT).join(totals, "auth_id").select(
         F.lit(det.name).alias("detector"), *SESSION_OUT, "score", risk_verdict(det).alias("prediction"))

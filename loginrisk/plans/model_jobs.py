@@ -84,7 +84,7 @@ def _raw_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     fm, det, s = _fitted(spark, data_dir, name)
     eligible = fx.eligible_sessions(s, det.min_samples)
     hist = fx.long_features(eligible, ["user_id", "auth_id"]).join(
-        fm.history_raw().withColumnRenamed("user_id", "_u").withColumnRenamed("feature", "_f")
+        fm.history_raw(CFG).withColumnRenamed("user_id", "_u").withColumnRenamed("feature", "_f")
         .withColumnRenamed("num", "_n").withColumnRenamed("cat", "_c"),
         (F.col("user_id") == F.col("_u")) & (F.col("feature") == F.col("_f"))
         & F.col("num").eqNullSafe(F.col("_n")) & F.col("cat").eqNullSafe(F.col("_c")))

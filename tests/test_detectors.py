@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from loginrisk.config import LofParams
 from loginrisk.functions import forest, svm
 from loginrisk.operators import iforest, lof, ocsvm
 
@@ -61,20 +62,25 @@ def test_lof_matches_brute_force(spark):
         assert got[x] == pytest.approx(w, rel=1e-9, abs=1e-9)
 
 
+def direct_forest(values, counts, n_trees=100, seed=11):
+    """Cuts and training scores, relative to their 10 % quantile, of a forest fitted to all values at once."""
+    values, counts = np.array(values, float), np.array(counts)
+    cuts, scores = forest.fit_numeric(values, np.cumsum(counts), int(counts.sum()), n_trees, 256, seed)
+    train = scores[np.searchsorted(cuts, values, side="left")]
+    return cuts, train - np.percentile(np.repeat(train, counts), 10)
+
+
 def test_forest_goldens():
-    _, _, train, _, _ = forest.fit_numeric(np.array([0.0, 1.0]), np.array([9, 1]), 100, 256, 0.1, 11)
+    _, train = direct_forest([0, 1], [9, 1])
     assert train == pytest.approx([0.039887, -0.358987], abs=1e-6)
-    cuts, scores, train, _, _ = forest.fit_numeric(np.array([5.0]), np.array([12]), 100, 256, 0.1, 11)
-    assert len(cuts) == 0 and scores == pytest.approx([0.0]) and train == pytest.approx([0.0])
+    cuts, train = direct_forest([5], [12])
+    assert len(cuts) == 0 and train == pytest.approx([0.0])
 
 
-def test_forest_step_function_matches_training_scores():
-    rng = np.random.default_rng(5)
-    vals = np.unique(rng.normal(10, 3, 300).round(2))
-    counts = rng.integers(1, 4, len(vals))
-    cuts, scores, train, _, _ = forest.fit_numeric(vals, counts, 50, 256, 0.1, 2)
-    looked_up = scores[np.searchsorted(cuts, vals, side="left")]
-    assert np.allclose(looked_up, train)
+def test_each_tree_samples_every_row_with_the_same_chance():
+    ranks = forest.sampled_ranks(1000, 2000, 256, 3)
+    assert ranks.shape == (2000, 256) and (np.diff(ranks, axis=1) > 0).all()
+    assert np.bincount(ranks.ravel(), minlength=1000) == pytest.approx(np.full(1000, 512), abs=120)
 
 
 def test_spark_forest_and_lookup(spark):
@@ -114,12 +120,22 @@ def test_svm_meets_optimality_conditions():
 
 
 def test_categorical_forest_constant_and_unseen():
-    scores, _, _ = forest.fit_categorical(np.array([0, 12]), 100, 256, 0.1, 3)
-    assert scores == pytest.approx([0.0, 0.0])
-    scores, _, _ = forest.fit_categorical(np.array([2, 30, 1, 1]), 100, 256, 0.1, 3)
+    scores = forest.fit_categorical(np.array([1]), np.array([12]), 12, 100, 256, 3)
+    assert scores[0] == pytest.approx(scores[1])
+    scores = forest.fit_categorical(np.array([0, 1, 2, 3]), np.array([2, 32, 33, 34]), 34, 100, 256, 3)
     assert scores[1] > scores[2] and scores[1] > scores[3]
 
 
+def test_lof_neighbours_tie_on_tenths_of_seconds(spark):
+    train = np.arange(1, 60) * 11 / 10  # 3.3 - 2.2 and 2.2 - 1.1 differ as floating-point numbers
+    sc = scaler_rows(spark, [("u", "session_duration", None, 59, 0.0, 1.0)])
+    model = lof.lof_fit(numeric_points(spark, "u", "session_duration", list(train)), sc, LofParams(n_neighbors=7))
+    q = _query(spark, [("u", "session_duration", float(x), None) for x in train])
+    got = {r["num"]: r["raw_score"] for r in lof.lof_scores(model, q, LofParams(n_neighbors=7)).collect()}
+    want = brute_lof(np.arange(1.0, 60), np.arange(1.0, 60), 7)  # the same steps in whole numbers
+    assert [got[x] for x in train] == pytest.approx(want, rel=1e-6)
+
+
 def test_lof_chunked_fit_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(lof, "CHUNK", 16)
     rng = np.random.default_rng(11)
@@ -148,28 +164,34 @@ def test_two_level_lookup_matches_training_scores(spark, monkeypatch):
     assert looked == pytest.approx(train, abs=1e-12)
 
 
-def test_pooled_forest_for_busy_groups(spark, monkeypatch):
-    monkeypatch.setattr(iforest, "POOL", 60)
+def test_busy_group_matches_a_forest_fitted_at_once(spark, monkeypatch):
+    monkeypatch.setattr(iforest, "PIECE_ROWS", 9000)
     rng = np.random.default_rng(4)
-    busy = list(rng.normal(100, 5, 400).round(2)) + [100.0] * 30 + [400.0]
-    pts = numeric_points(spark, "busy", "session_duration", busy).unionByName(
-        numeric_points(spark, "quiet", "session_duration", [1.0, 2.0, 2.0, 3.0, 9.0]))
+    values = np.unique(rng.normal(100, 5, 4000).round(3))
+    counts = rng.integers(1, 30, len(values))
+    pts = spark.createDataFrame([("busy", "session_duration", float(v), None, int(c), int(counts.sum()))
+                                 for v, c in zip(values, counts)], "user_id string, feature string, num double, cat string, cnt long, n long")
+    quiet = numeric_points(spark, "quiet", "session_duration", [1.0, 2.0, 2.0, 3.0, 9.0])
+    rows = iforest.iforest_fit(pts.unionByName(quiet)).filter("row_type = 'point'").toPandas()
+    for user, v, c in (("busy", values, counts), ("quiet", [1, 2, 3, 9], [1, 2, 1, 1])):
+        got = rows[rows.user_id == user].sort_values("num")
+        _, want = direct_forest(v, c, seed=forest.group_seed(42, user, "session_duration"))
+        assert got["num"].tolist() == list(v)
+        assert got["raw_score"].to_numpy() == pytest.approx(want, abs=1e-12)
+
+
+def test_busy_categories_match_a_forest_fitted_at_once(spark):
+    counts = {None: 900, **{f"place {i}": 1 + i * i % 97 for i in range(900)}}
+    n = sum(counts.values())
+    pts = spark.createDataFrame([("u", "location_or_ip", None, c, k, n) for c, k in counts.items()],
+                                "user_id string, feature string, num double, cat string, cnt long, n long")
     model = iforest.iforest_fit(pts).cache()
-    rows = model.filter("row_type = 'point'").toPandas()
-    busy_pts = rows[rows.user_id == "busy"]
-    counts = dict(zip(*np.unique(busy, return_counts=True)))
-    assert len(busy_pts) == len(counts)
-    expanded = np.repeat(busy_pts["raw_score"].to_numpy(), [counts[v] for v in busy_pts["num"]])
-    assert np.percentile(expanded, 10) == pytest.approx(0.0, abs=1e-12)
-    scores = dict(zip(busy_pts["num"], busy_pts["raw_score"]))
-    assert scores[400.0] < scores[100.0]
-    q = _query(spark, [("busy", "session_duration", float(x), None) for x in scores])
-    looked = {r["num"]: r["raw_score"] for r in iforest.iforest_scores(model, q).collect()}
-    assert looked == pytest.approx(scores, abs=1e-12)
-    quiet = rows[rows.user_id == "quiet"].set_index("num")["raw_score"]
-    _, _, exact, _, _ = forest.fit_numeric(np.array([1.0, 2.0, 3.0, 9.0]), np.array([1, 2, 1, 1]), 100, 256, 0.1,
-                                          forest.group_seed(42, "quiet", "session_duration"))
-    assert quiet.loc[[1.0, 2.0, 3.0, 9.0]].to_numpy() == pytest.approx(exact, abs=1e-12)
+    got = {r["cat"]: r["raw_score"] for r in iforest.point_scores(model).collect()}
+    assert got.keys() == counts.keys()
+    assert np.percentile(np.repeat(list(got.values()), [counts[c] for c in got]), 10) == pytest.approx(0, abs=1e-12)
+    q = _query(spark, [("u", "location_or_ip", None, c) for c in [*counts, "elsewhere"]])
+    looked = {r["cat"]: r["raw_score"] for r in iforest.iforest_scores(model, q).collect()}
+    assert looked == pytest.approx(got | {"elsewhere": got[None]})
 
 
 def test_pooled_svm_for_busy_groups(spark, monkeypatch):
