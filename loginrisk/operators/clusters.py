@@ -13,10 +13,12 @@ split with fewer rows below.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import runtime
+from ..functions.partition import cluster_figures
 from . import ordering
 
 CLUSTER_FEATURES = ("hour_of_timestamp", "session_duration")
@@ -103,3 +105,24 @@ def kmeans_outliers(sessions: DataFrame) -> DataFrame:
         "user_id", "feature", "value", "distance", "threshold")
     return vals.join(far, ["user_id", "feature", "value"]).select(
         "user_id", "feature", "auth_id", "value", "distance", "threshold")
+
+
+def login_patterns(sessions: DataFrame, n_clusters: int = 3) -> DataFrame:
+    """Each user's login hours and durations in ``n_clusters`` clusters, with quality and outliers.
+
+    A task receives the distinct values of one user and feature with their
+    counts. Durations are whole milliseconds, so even a very busy account has
+    far fewer of these than sessions.
+    """
+    runtime.ship_package(sessions.sparkSession)
+    counts = value_counts(sessions).filter("value IS NOT NULL AND NOT isnan(value)")
+
+    def split(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        if len(rows) < n_clusters:
+            return pd.DataFrame({"user_id": [], "feature": [], "cluster": [], "center": [], "size": [], "outliers": [], "silhouette": []})
+        rows = rows.sort_values("value")
+        found = cluster_figures(rows["value"].to_numpy(), rows["cnt"].to_numpy(), n_clusters)
+        return pd.DataFrame({"user_id": key[0], "feature": key[1], "cluster": range(n_clusters), **found})
+
+    return runtime.spread_groups(counts, "user_id", "feature").groupBy("user_id", "feature").applyInPandas(
+        split, "user_id string, feature string, cluster int, center double, size bigint, outliers bigint, silhouette double")

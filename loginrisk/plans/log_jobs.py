@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import runtime
-from ..operators import logs
+from ..functions import logtext
+from ..operators import attacks, logs
 from ..sources import tables
+from .inputs import sessions
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +48,20 @@ def overfull_auth_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def approval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global approved and denied session counts and shares."""
     return logs.approval_stats(logs.build_sessions(tables.read_auth_log(spark, data_dir)))
+
+
+def imported_log(spark: SparkSession, path: str) -> DataFrame:
+    """Log lines from CSV export files, with parsed times and without echoed search queries."""
+    raw = tables.read_log_csv(spark, path)
+    return raw.filter(~logtext.is_query_line(F.col("message"))).select(
+        "line_id", logtext.parse_log_timestamp(F.col("log_timestamp")).alias("ts"), "message", "user_id", "source_host")
+
+
+def approvals_after_denials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved logins that follow denied ones of the same user within an hour."""
+    return attacks.approvals_after_denials(sessions(spark, data_dir))
+
+
+def denial_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most users denied within one hour at each network address."""
+    return attacks.denial_bursts(sessions(spark, data_dir))

@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import runtime
-from ..operators import features as fx
-from ..operators import scoring
-from ..operators import settings as st
+from ..operators import stored_models
 from ..sources import tables
 from ..streaming import actions as act_stream
 from ..streaming import sessions as ses_stream
-from .inputs import sessions
-
-CFG = scoring.config.DetectorConfig()
+from .stored_model_jobs import store
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -42,22 +38,17 @@ def pending_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return act_stream.current_actions(spark, root)
 
 
-def fitted_models(spark: SparkSession, data_dir: str) -> dict:
-    """Every configured detector's models fitted on the folder's log."""
-    dets = st.detectors(tables.read_settings(spark, data_dir))
-    s = runtime.materialize(sessions(spark, data_dir))
-    out = {}
-    for name, det in dets.items():
-        eligible = runtime.materialize(fx.eligible_sessions(s, det.min_samples))
-        out[name] = (scoring.fit_detector(name, eligible, CFG), det)
-    return out
-
-
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts of arriving actions from the fitted per-user models of every detector."""
+    """Verdicts of arriving actions from the stored models of every detector."""
     root = runtime.run_dir(spark, "score_stream")
-    models = fitted_models(spark, data_dir)
+    models, parameters, points, settings = store(spark, data_dir)
+    models = runtime.materialize(models)
+
+    def judge(actions: DataFrame) -> DataFrame:
+        judged = stored_models.judge(stored_models.with_models(actions, models, settings), ["action_id"], parameters, points, settings)
+        return judged.select("action_id", "received_at", "detector", "user_id", "store_id", "score", "prediction")
+
     q = act_stream.start(_stream(spark, data_dir, "pending_logins", tables.PENDING_SCHEMA),
-                         act_stream.ScoreSink(root, models, CFG), root)
+                         act_stream.ScoreSink(root, judge), root)
     q.awaitTermination()
-    return act_stream.current_verdicts(spark, root)
+    return act_stream.current_verdicts(spark, root).drop("received_at")

@@ -146,3 +146,8 @@ def comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     row per detector.
     """
     return comparison_report_of(spark, tables.read_past_verdicts(spark, data_dir), tables.read_settings(spark, data_dir))
+
+
+def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score threshold that best picks out denied actions, next to the configured one."""
+    return cmp.tune_thresholds(_current(spark, data_dir), tables.read_settings(spark, data_dir))

@@ -63,6 +63,38 @@ MODEL_STORE_SCHEMA = T.StructType([
     T.StructField("config_fingerprint", T.StringType()),
 ])
 
+MODEL_PARAMETERS_SCHEMA = T.StructType([
+    T.StructField("parameter_id", T.LongType()),
+    T.StructField("store_id", T.LongType()),
+    T.StructField("feature", T.StringType()),
+    T.StructField("scale", T.DoubleType()),
+    T.StructField("path_norm", T.DoubleType()),
+    T.StructField("path_offset", T.DoubleType()),
+    T.StructField("gamma", T.DoubleType()),
+    T.StructField("rho", T.DoubleType()),
+    T.StructField("neighbours", T.IntegerType()),
+])
+
+MODEL_POINTS_SCHEMA = T.StructType([
+    T.StructField("point_id", T.LongType()),
+    T.StructField("store_id", T.LongType()),
+    T.StructField("feature", T.StringType()),
+    T.StructField("num", T.DoubleType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("sessions", T.LongType()),
+    T.StructField("spread", T.DoubleType()),
+    T.StructField("k_distance", T.DoubleType()),
+    T.StructField("density", T.DoubleType()),
+    T.StructField("alpha", T.DoubleType()),
+    T.StructField("path_length", T.DoubleType()),
+])
+
+MODEL_HOLDOUTS_SCHEMA = T.StructType([
+    T.StructField("holdout_id", T.LongType()),
+    T.StructField("store_id", T.LongType()),
+    T.StructField("auth_id", T.StringType()),
+])
+
 SETTINGS_SCHEMA = T.StructType([
     T.StructField("setting_id", T.LongType()),
     T.StructField("detector", T.StringType()),
@@ -90,6 +122,10 @@ SESSION_SCHEMA = T.StructType([
 ])
 
 
+# Keeps quotes, backslashes, line breaks and outer spaces of the texts, and tells null from empty text.
+CSV_FORMAT = {"escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -136,23 +172,33 @@ def read_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "detector_settings"), SETTINGS_SCHEMA)
 
 
-def read_log_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a log exported as CSV with a header.
+def read_model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters of stored models, one row per model and feature."""
+    return _read(spark, table_path(data_dir, "model_parameters"), MODEL_PARAMETERS_SCHEMA)
+
+
+def read_model_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that stored models consist of."""
+    return _read(spark, table_path(data_dir, "model_points"), MODEL_POINTS_SCHEMA)
+
+
+def read_model_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that were set aside when each model was fitted."""
+    return _read(spark, table_path(data_dir, "model_holdouts"), MODEL_HOLDOUTS_SCHEMA)
+
+
+def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw log from CSV files with a header, as Spark writes them with ``CSV_FORMAT``.
 
-    Only the timestamp, message and user columns are required; the export's
-    ``@timestamp`` header is accepted for the timestamp. Other columns are
-    dropped. Rows get a ``line_id`` so downstream operators can key them.
+    Columns are found by name, in whatever order the files have them, and
+    ``@timestamp`` also names the timestamp. Unknown columns are left out and
+    missing ones are null. Messages may hold line breaks, so a file is read by
+    one task; export large logs as many files.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multi_line).option("inferSchema", False).csv(path))
-    ts_col = "@timestamp" if "@timestamp" in raw.columns else "log_timestamp"
-    out = raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col(f"`{ts_col}`").alias("log_timestamp"),
-        F.col("message"),
-        (F.col("user_id") if "user_id" in raw.columns else F.lit(None)).cast("string").alias("user_id"),
-    )
-    for f in AUTH_LOG_SCHEMA.fields:
-        if f.name not in out.columns:
-            out = out.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return out.select(*[f.name for f in AUTH_LOG_SCHEMA.fields])
+    header = spark.read.options(header=True, **CSV_FORMAT).csv(path).columns
+    names = ["log_timestamp" if name == "@timestamp" else name for name in header]
+    types = {f.name: f.dataType for f in AUTH_LOG_SCHEMA.fields}
+    schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
+    # Nothing between two commas is null; any other null value than the default leaves quoted empty texts alone.
+    raw = spark.read.schema(schema).options(header=True, nullValue="\0", **CSV_FORMAT).csv(path)
+    return raw.select(*(F.col(name) if name in names else F.lit(None).cast(kind).alias(name) for name, kind in types.items()))

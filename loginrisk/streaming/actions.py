@@ -8,11 +8,12 @@ split over batches, in any order, still collapse to one row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import features as fx
-from ..operators import scoring
 
 
 def earliest(df: DataFrame) -> DataFrame:
@@ -32,22 +33,16 @@ def current_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 class ScoreSink:
-    """Scores each batch of actions with already fitted models of one or more detectors.
+    """Judges each batch of actions with ``judge``, which returns one row per action and detector.
 
-    ``models`` maps a detector name to (FittedModels, Detector).
+    A batch that is repeated after a restart replaces its own verdicts.
     """
 
-    def __init__(self, root: str, models: dict, cfg):
-        self.root, self.models, self.cfg = root, models, cfg
+    def __init__(self, root: str, judge: Callable[[DataFrame], DataFrame]):
+        self.root, self.judge = root, judge
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        acts = earliest(batch).persist()
-        out = None
-        for fitted, det in self.models.values():
-            v = scoring.score_actions(acts, fitted, det, self.cfg)
-            out = v if out is None else out.unionByName(v)
-        out.write.mode("overwrite").parquet(f"{self.root}/verdicts/batch={batch_id}")
-        acts.unpersist()
+        self.judge(earliest(batch)).write.mode("overwrite").parquet(f"{self.root}/verdicts/batch={batch_id}")
 
 
 def current_verdicts(spark: SparkSession, root: str) -> DataFrame:
