@@ -13,7 +13,7 @@ split with fewer rows below.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,12 +117,16 @@ def login_patterns(sessions: DataFrame, n_clusters: int = 3) -> DataFrame:
     runtime.ship_package(sessions.sparkSession)
     counts = value_counts(sessions).filter("value IS NOT NULL AND NOT isnan(value)")
 
-    def split(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    kinds = pa.schema([("user_id", pa.string()), ("feature", pa.string()), ("cluster", pa.int32()), ("center", pa.float64()),
+                       ("size", pa.int64()), ("outliers", pa.int64()), ("silhouette", pa.float64())])
+
+    def split(key: tuple, rows: pa.Table) -> pa.Table:
         if len(rows) < n_clusters:
-            return pd.DataFrame({"user_id": [], "feature": [], "cluster": [], "center": [], "size": [], "outliers": [], "silhouette": []})
-        rows = rows.sort_values("value")
+            return kinds.empty_table()
+        rows = rows.sort_by("value")
         found = cluster_figures(rows["value"].to_numpy(), rows["cnt"].to_numpy(), n_clusters)
-        return pd.DataFrame({"user_id": key[0], "feature": key[1], "cluster": range(n_clusters), **found})
+        names = {"user_id": [key[0].as_py()] * n_clusters, "feature": [key[1].as_py()] * n_clusters}
+        return pa.Table.from_pydict({**names, "cluster": range(n_clusters), **found}, schema=kinds)
 
-    return runtime.spread_groups(counts, "user_id", "feature").groupBy("user_id", "feature").applyInPandas(
+    return runtime.spread_groups(counts, "user_id", "feature").groupBy("user_id", "feature").applyInArrow(
         split, "user_id string, feature string, cluster int, center double, size bigint, outliers bigint, silhouette double")

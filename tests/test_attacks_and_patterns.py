@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from loginrisk.functions.partition import cluster_edges, cluster_figures
-from loginrisk.operators import attacks, catalog, comparison, logs, verdicts
+from loginrisk.operators import attacks, catalog, clusters, comparison, logs, verdicts
 from loginrisk.plans.log_jobs import imported_log
 from loginrisk.sources import tables
 
@@ -96,19 +96,19 @@ def test_drift_report(spark, sf001):
             assert r.duration_shift is None
 
 
-@pytest.mark.parametrize("clusters", [2, 3, 4])
-def test_clusters_are_the_best_split(clusters):
-    rng = np.random.default_rng(clusters)
-    for size in (clusters, 6, 11):
+@pytest.mark.parametrize("n_clusters", [2, 3, 4])
+def test_clusters_are_the_best_split(n_clusters):
+    rng = np.random.default_rng(n_clusters)
+    for size in (n_clusters, 6, 11):
         values, counts = np.sort(rng.choice(60, size, replace=False)) / 4 + 80000, rng.integers(1, 5, size)
 
         def cost(edges):
             runs = [np.repeat(values[a:b], counts[a:b]) for a, b in zip(edges, edges[1:])]
             return sum(((x - x.mean()) ** 2).sum() for x in runs)
 
-        splits = [(0, *cuts, size) for cuts in combinations(range(1, size), clusters - 1)]
+        splits = [(0, *cuts, size) for cuts in combinations(range(1, size), n_clusters - 1)]
         least = min(map(cost, splits))
-        assert tuple(cluster_edges(values, counts, clusters)) == min(s for s in splits if cost(s) <= least * (1 + 1e-9) + 1e-12)
+        assert tuple(cluster_edges(values, counts, n_clusters)) == min(s for s in splits if cost(s) <= least * (1 + 1e-9) + 1e-12)
 
 
 def test_cluster_figures_match_every_pair():
@@ -128,6 +128,20 @@ def test_cluster_figures_match_every_pair():
     assert list(found["outliers"]) == [far[own == c].sum() for c in range(3)] and list(found["size"]) == [6, 5, 1]
 
 
+def test_login_patterns_of_each_user(sessions):
+    values = defaultdict(list)
+    for r in sessions.filter("user_id IS NOT NULL").collect():
+        for feature in ("hour_of_timestamp", "session_duration"):
+            values[r.user_id, feature].append(float(r[feature]))
+    expected = {}
+    for (user, feature), xs in values.items():
+        distinct, counts = np.unique(xs, return_counts=True)
+        if len(distinct) >= 3:
+            for i, size in enumerate(cluster_figures(distinct, counts, 3)["size"]):
+                expected[user, feature, i] = size
+    assert {(r.user_id, r.feature, r.cluster): r["size"] for r in clusters.login_patterns(sessions).collect()} == expected
+
+
 def test_log_csv_round_trip(spark, tmp_path):
     # Made up for the test: texts that a careless CSV reader changes, in files with their own column order.
     texts = [None, "", " outer spaces ", 'a "quoted", word', "back\\slash\\", "two\nlines\r\nand more", "Zürich", "I <query> x", '"', "x" * 200_000]
