@@ -87,7 +87,6 @@ class SvmParams:
     degree: int = 3
     coef0: float = 0.0
     tol: float = 1e-4
-    seed: int = 42  # picks the pool of rows that very busy groups are solved over
 
 
 @dataclass(frozen=True)

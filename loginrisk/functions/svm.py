@@ -5,12 +5,22 @@ over the distinct points of the feature, where a point seen c times has the
 bound c. Kernel rows are computed on demand, so memory stays linear in the
 number of distinct points. Points are described by inner products, which
 covers scaled numbers and scaled one-hot categories alike.
+
+Every point takes part at every size. Numbers start from the solution over
+pairs of neighbours, found in the same way, so that only the few points at the
+edges of the normal ranges still have to change. Categories with the same
+count are interchangeable and share one variable.
 """
 
 from __future__ import annotations
 
+from math import factorial
+
 import numpy as np
 
+_CACHED_NUMBERS = 1 << 23  # of kernel rows kept by one solver
+_TERMS = 20  # of the series for a cell of half a kernel width; the rest is below rounding
+
 
 class Points:
     """Inner products of a feature's distinct points in the scaled input space.
@@ -40,61 +50,147 @@ class Points:
         return self.z * self.z if self.z is not None else self.s + self.v
 
 
-def kernel_row(pts: Points, i: int, kernel: str, gamma: float, degree: int, coef0: float) -> np.ndarray:
-    g = pts.dot_row(i)
+def _of_products(g, norms, norm, kernel: str, gamma: float, degree: int, coef0: float):
     if kernel == "linear":
         return g
     if kernel == "poly":
         return (gamma * g + coef0) ** degree
     if kernel == "sigmoid":
         return np.tanh(gamma * g + coef0)
-    nrm = pts.norms()
-    return np.exp(-gamma * np.maximum(nrm + nrm[i] - 2.0 * g, 0.0))
+    return np.exp(-gamma * np.maximum(norms + norm - 2.0 * g, 0.0))
+
+
+def kernel_row(pts: Points, i: int, kernel: str, gamma: float, degree: int, coef0: float) -> np.ndarray:
+    norms = pts.norms()
+    return _of_products(pts.dot_row(i), norms, norms[i], kernel, gamma, degree, coef0)
+
+
+def _apart(pts: Points, kernel: str, gamma: float, degree: int, coef0: float) -> np.ndarray:
+    """Kernel of each category with another one of the same count."""
+    norms = pts.norms()
+    return _of_products(pts.s - 2.0 * pts.u, norms, norms, kernel, gamma, degree, coef0)
+
+
+def _gaussian_sums(z: np.ndarray, alpha: np.ndarray, gamma: float) -> np.ndarray:
+    """Sum of alpha_i exp(-gamma (z_i - z)^2) at every z, in time linear in the points.
+
+    The weights of each short cell are summed as a Hermite series, which is
+    evaluated where the kernel has not yet vanished.
+    """
+    order = np.argsort(z, kind="stable")
+    x, a, out = z[order] * np.sqrt(gamma), alpha[order], np.zeros(len(z))
+    used = np.nonzero(a)[0]
+    cells = np.floor(2.0 * x[used])
+    edges = np.concatenate([[0], np.nonzero(np.diff(cells))[0] + 1, [len(used)]])
+    for start, end in zip(edges[:-1], edges[1:]):
+        if start == end:
+            continue
+        own = used[start:end]
+        middle = (cells[start] + 0.5) / 2.0
+        powers = np.vander(x[own] - middle, _TERMS, increasing=True)
+        series = a[own] @ powers / [float(factorial(k)) for k in range(_TERMS)]
+        low, high = np.searchsorted(x, [middle - 7.0, middle + 7.0])
+        near = x[low:high] - middle
+        out[low:high] += np.exp(-near * near) * np.polynomial.hermite.hermval(near, series)
+    sums = np.empty(len(z))
+    sums[order] = out
+    return sums
+
+
+def kernel_sums(pts: Points, alpha: np.ndarray, kernel: str, gamma: float, degree: int = 3,
+                coef0: float = 0.0) -> np.ndarray:
+    """Sum of alpha_i K(x_i, x) at every point."""
+    if pts.z is not None and kernel == "rbf" and gamma > 0:
+        return _gaussian_sums(pts.z, alpha, gamma)
+    out = np.zeros(len(pts))
+    if pts.z is not None:
+        for i in np.nonzero(alpha)[0]:
+            out += alpha[i] * kernel_row(pts, int(i), kernel, gamma, degree, coef0)
+        return out
+    (u, v), kind = np.unique(np.stack([pts.u, pts.v]), axis=1, return_inverse=True)
+    kind = kind.ravel()
+    kinds = Points(u=u, v=v, s_const=pts.s)
+    norms, apart = kinds.norms(), _apart(kinds, kernel, gamma, degree, coef0)
+    same = _of_products(norms, norms, norms, kernel, gamma, degree, coef0)
+    sums = np.zeros(len(u))
+    for i, weight in enumerate(np.bincount(kind, alpha, len(u))):
+        if weight:
+            sums += weight * _of_products(pts.s - u - u[i], norms, norms[i], kernel, gamma, degree, coef0)
+    return sums[kind] + alpha * (same - apart)[kind]
+
+
+def _start(pts: Points, c: np.ndarray, nu: float, *kernel) -> np.ndarray:
+    """Feasible weights to begin with: for numbers, those of the solution over pairs of neighbours."""
+    if pts.z is None or len(pts) <= 64:
+        before = np.cumsum(c) - c
+        return np.clip(nu * c.sum() - before, 0.0, c)
+    order = np.argsort(pts.z, kind="stable")
+    firsts = np.arange(0, len(order), 2)
+    weight = np.add.reduceat(c[order], firsts)
+    middle = np.add.reduceat((c * pts.z)[order], firsts) / weight
+    share = solve(Points(z=middle), weight, nu, *kernel)[0] / weight
+    alpha = np.empty(len(order))
+    alpha[order] = np.repeat(share, 2)[:len(order)] * c[order]
+    return alpha
 
 
 def solve(pts: Points, bounds: np.ndarray, nu: float, kernel: str, gamma: float, degree: int = 3,
           coef0: float = 0.0, tol: float = 1e-4):
-    """Return (alpha per point, rho) by SMO with the maximal violating pair, solved until ``tol`` is met."""
-    m = len(pts)
+    """Return (alpha per point, rho) by SMO with second-order pairs, solved until ``tol`` is met."""
     c = bounds.astype(float)
-    total = nu * c.sum()
-    alpha = np.zeros(m)
-    left = total
-    for i in range(m):
-        take = min(c[i], left)
-        alpha[i] = take
-        left -= take
-        if left <= 0:
-            break
-    grad = np.zeros(m)
+    if pts.z is not None:
+        return _solve(pts, c, np.ones(len(pts)), nu, kernel, gamma, degree, coef0, tol)
+    (u, v, each), kind, alike = np.unique(np.stack([pts.u, pts.v, c]), axis=1, return_inverse=True, return_counts=True)
+    kind = kind.ravel()
+    alpha, rho = _solve(Points(u=u, v=v, s_const=pts.s), each * alike, alike, nu, kernel, gamma, degree, coef0, tol)
+    return (alpha / alike)[kind], rho
+
+
+def _solve(pts: Points, c: np.ndarray, alike: np.ndarray, nu: float, kernel: str, gamma: float, degree: int,
+           coef0: float, tol: float):
+    """Solve over points that each stand for ``alike`` categories with equal weights."""
+    m = len(pts)
+    alpha = _start(pts, c, nu, kernel, gamma, degree, coef0, tol)
+    norms = pts.norms()
+    diag = _of_products(norms, norms, norms, kernel, gamma, degree, coef0)
+    if pts.z is None:
+        apart = _apart(pts, kernel, gamma, degree, coef0)
+        diag = (diag + (alike - 1) * apart) / alike
     rows: dict[int, np.ndarray] = {}
 
     def row(i):
         r = rows.get(i)
         if r is None:
             r = kernel_row(pts, i, kernel, gamma, degree, coef0)
-            if len(rows) < 512:
+            if alike[i] > 1:
+                r = r.copy()
+                r[i] = diag[i]
+            if len(rows) * m < _CACHED_NUMBERS:
                 rows[i] = r
         return r
 
-    for i in np.nonzero(alpha)[0]:
-        grad += alpha[i] * row(i)
-    diag = np.array([kernel_row(pts, i, kernel, gamma, degree, coef0)[i] for i in range(m)]) if m <= 2048 else None
+    if pts.z is not None:
+        grad = kernel_sums(pts, alpha, kernel, gamma, degree, coef0)
+    else:
+        grad = np.zeros(m)
+        for i in np.nonzero(alpha)[0]:
+            grad += alpha[i] * row(i)
     eps = 1e-12
     while True:
         up = alpha < c - eps
         low = alpha > eps
         if not up.any() or not low.any():
             break
-        gi = np.where(up, grad, np.inf)
-        gj = np.where(low, grad, -np.inf)
-        i, j = int(np.argmin(gi)), int(np.argmax(gj))
-        if gj[j] - gi[i] < tol:
+        i = int(np.argmin(np.where(up, grad, np.inf)))
+        excess = np.where(low, grad - grad[i], 0.0)
+        if excess.max() < tol:
             break
-        ri, rj = row(i), row(j)
-        qii = diag[i] if diag is not None else ri[i]
-        qjj = diag[j] if diag is not None else rj[j]
-        curv = max(qii + qjj - 2.0 * ri[j], 1e-12)
+        ri = row(i)
+        # Of the points that violate the order with i, the one whose exchange gains most.
+        gain = np.where(excess > 0, excess * excess / np.maximum(ri[i] + diag - 2.0 * ri, 1e-12), 0.0)
+        j = int(np.argmax(gain))
+        rj = row(j)
+        curv = max(diag[i] + diag[j] - 2.0 * ri[j], 1e-12)
         step = min((grad[j] - grad[i]) / curv, c[i] - alpha[i], alpha[j])
         alpha[i] += step
         alpha[j] -= step
@@ -113,8 +209,4 @@ def solve(pts: Points, bounds: np.ndarray, nu: float, kernel: str, gamma: float,
 def decision(pts: Points, alpha: np.ndarray, rho: float, kernel: str, gamma: float, degree: int = 3,
              coef0: float = 0.0) -> np.ndarray:
     """Decision value sum(a_i K(x_i, x)) - rho at every training point."""
-    sv = np.nonzero(alpha > 0)[0]
-    out = np.zeros(len(pts))
-    for i in sv:
-        out += alpha[i] * kernel_row(pts, int(i), kernel, gamma, degree, coef0)
-    return out - rho
+    return kernel_sums(pts, alpha, kernel, gamma, degree, coef0) - rho

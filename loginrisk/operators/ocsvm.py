@@ -18,8 +18,6 @@ from .. import runtime
 from ..config import CATEGORICAL_FEATURES, SvmParams
 from ..functions import svm
 
-POOL = 1 << 14  # distinct values solved in one task; busier groups are solved over a pool this size
-
 MODEL_SCHEMA = T.StructType([
     T.StructField("row_type", T.StringType()),
     T.StructField("user_id", T.StringType()),
@@ -48,15 +46,12 @@ def _gamma(params: SvmParams, n_features: int, var: float) -> float:
     return float(params.gamma)
 
 
-def _fitter(params: SvmParams, with_points: bool = True):
-    """Fit one group; a pooled group brings its whole group's category sums along."""
+def _fitter(params: SvmParams):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         user, feat = pdf["user_id"].iloc[0], pdf["feature"].iloc[0]
         pdf = pdf.sort_values(["num", "cat"], ignore_index=True)  # the solver's path depends on the order
         counts = pdf["cnt"].to_numpy(dtype=np.int64)
-        n = int(pdf["n"].iloc[0]) if "n" in pdf else int(counts.sum())
-        base = dict(user_id=user, feature=feat, num=None, cat=None, raw_score=None, sv=None, s_const=None,
-                    gamma=None, rho=None, mean=None, scale=None, n=n)
+        n = int(counts.sum())
         if feat in CATEGORICAL_FEATURES:
             p = pdf["p"].fillna(0.0).to_numpy(dtype=float)
             s = pdf["scale"].fillna(1.0).to_numpy(dtype=float)
@@ -66,8 +61,6 @@ def _fitter(params: SvmParams, with_points: bool = True):
             s_const = float(np.sum(np.where(seen, p * p / (s * s), 0.0)))
             d = int(seen.sum())
             nonconst = int(np.sum(seen & (p < 1.0)))
-            if "_sconst" in pdf:
-                s_const, d, nonconst = float(pdf["_sconst"].iloc[0]), int(pdf["_dseen"].iloc[0]), int(pdf["_dvar"].iloc[0])
             var = nonconst / d if d else 0.0
             pts = svm.Points(u=u, v=v, s_const=s_const)
             gamma = _gamma(params, max(d, 1), var)
@@ -90,12 +83,11 @@ def _fitter(params: SvmParams, with_points: bool = True):
             else:
                 sv.append({"z": None, "cat": pdf["cat"].iloc[i], "u": float(pts.u[i]), "v": float(pts.v[i]),
                            "alpha": float(alpha[i])})
-        rows = [{**base, "row_type": "model", "sv": sv, "s_const": s_const, "gamma": gamma, "rho": rho,
-                 "mean": mean, "scale": scale}]
-        for i in range(len(pdf)) if with_points else []:
-            rows.append({**base, "row_type": "point", "num": None if feat in CATEGORICAL_FEATURES else float(pdf["num"].iloc[i]),
-                         "cat": pdf["cat"].iloc[i], "raw_score": float(dec[i])})
-        return pd.DataFrame(rows, columns=[f.name for f in MODEL_SCHEMA.fields])
+        model = dict(row_type="model", user_id=user, feature=feat, num=None, cat=None, raw_score=None, sv=sv, s_const=s_const,
+                     gamma=gamma, rho=rho, mean=mean, scale=scale, n=n)
+        values = dict.fromkeys(model) | dict(row_type="point", user_id=user, feature=feat, num=pdf["num"], cat=pdf["cat"],
+                                             raw_score=dec, n=n)
+        return pd.concat([pd.DataFrame([model], dtype=object), pd.DataFrame(values, dtype=object)], ignore_index=True)
 
     return fit
 
@@ -103,10 +95,8 @@ def _fitter(params: SvmParams, with_points: bool = True):
 def ocsvm_fit(points: DataFrame, scalers: DataFrame, params: SvmParams = SvmParams()) -> DataFrame:
     """Fit an SVM for every (user, feature) group of ``points``.
 
-    A group with at most POOL distinct values is solved over all of them in
-    one task. A busier group is solved over a seeded pool of about POOL of
-    its rows (with the scaling and category sums of the whole group), and
-    the decision values of all its training values are computed by Spark.
+    Each group is solved over all of its distinct values with their counts,
+    in one task whose time and memory grow about linearly with them.
     """
     runtime.ship_package(points.sparkSession)
     keys = ["user_id", "feature"]
@@ -118,30 +108,7 @@ def ocsvm_fit(points: DataFrame, scalers: DataFrame, params: SvmParams = SvmPara
            .join(cat_sc, ["user_id", "feature", "cat"], "left")
            .select("user_id", "feature", "num", "cat", "cnt", "mean",
                    F.coalesce("cscale", "scale").alias("scale"), "p"))
-    seen = F.col("cat").isNotNull()
-    sizes = src.groupBy(*keys).agg(
-        F.count("*").alias("_d"), F.sum("cnt").alias("n"),
-        F.sum(F.when(seen, F.col("p") * F.col("p") / (F.col("scale") * F.col("scale"))).otherwise(0.0)).alias("_sconst"),
-        F.count_if(seen).alias("_dseen"), F.count_if(seen & (F.col("p") < 1.0)).alias("_dvar"))
-    sized = src.join(sizes, keys)
-    cols = ["user_id", "feature", "num", "cat", "cnt", "mean", "scale", "p"]
-    small = runtime.spread_groups(sized.filter(F.col("_d") <= POOL).select(*cols), *keys)
-    fitted = small.groupBy(*keys).applyInPandas(_fitter(params), MODEL_SCHEMA)
-    big = sized.filter(F.col("_d") > POOL)
-    u = F.pmod(F.xxhash64(F.lit(params.seed), "user_id", "feature", "num", "cat"), F.lit(1 << 30)) / float(1 << 30)
-    kept = F.floor(F.col("cnt") * (F.lit(float(POOL)) / F.col("n")) + u).cast("long")
-    pooled = big.select(*[c for c in cols if c != "cnt"], kept.alias("cnt"), "n", "_sconst", "_dseen", "_dvar") \
-        .filter(F.col("cnt") > 0)
-    big_model = runtime.spread_groups(pooled, *keys).groupBy(*keys).applyInPandas(
-        _fitter(params, with_points=False), MODEL_SCHEMA)
-    big_model = runtime.materialize(big_model)
-    dec = ocsvm_scores(big_model, big.select(*keys, "num", "cat"), scalers, params)
-    fields = [f.name for f in MODEL_SCHEMA.fields]
-    pts = dec.join(big_model.select(*keys, "n"), keys).select(
-        F.lit("point").alias("row_type"), *keys, "num", "cat", "raw_score",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in MODEL_SCHEMA.fields
-          if f.name in ("sv", "s_const", "gamma", "rho", "mean", "scale")], "n")
-    return fitted.unionByName(big_model.select(*fields)).unionByName(pts.select(*fields))
+    return runtime.spread_groups(src, *keys).groupBy(*keys).applyInPandas(_fitter(params), MODEL_SCHEMA)
 
 
 def point_scores(model: DataFrame) -> DataFrame:

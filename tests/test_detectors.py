@@ -194,8 +194,7 @@ def test_busy_categories_match_a_forest_fitted_at_once(spark):
     assert looked == pytest.approx(got | {"elsewhere": got[None]})
 
 
-def test_pooled_svm_for_busy_groups(spark, monkeypatch):
-    monkeypatch.setattr(ocsvm, "POOL", 80)
+def test_svm_covers_busy_and_quiet_groups(spark):
     rng = np.random.default_rng(6)
     busy = list(rng.normal(20, 2, 150).round(2)) + [60.0]
     pts = numeric_points(spark, "busy", "session_duration", busy).unionByName(
@@ -215,3 +214,28 @@ def test_pooled_svm_for_busy_groups(spark, monkeypatch):
     assert looked == pytest.approx(scores, abs=1e-9)
     quiet = rows[(rows.user_id == "quiet") & (rows.row_type == "point")]
     assert len(quiet) == 4
+
+
+def test_svm_of_a_busy_group_is_the_optimum_over_every_row(spark):
+    values = np.unique(np.random.default_rng(9).normal(20, 2, 21000).round(6))
+    mean, scale = float(values.mean()), float(values.std())
+    model = ocsvm.ocsvm_fit(numeric_points(spark, "busy", "session_duration", values.tolist()), scaler_rows(
+        spark, [("busy", "session_duration", None, len(values), mean, scale)])).toPandas()
+    fitted, points = model[model.row_type == "model"].iloc[0], model[model.row_type == "point"].sort_values("num")
+    alpha = {round(v["z"], 9): v["alpha"] for v in fitted["sv"]}
+    assert len(values) > 20000 and sum(alpha.values()) == pytest.approx(0.1 * len(values))
+    weight = np.array([alpha.get(round(z, 9), 0.0) for z in (points["num"] - mean) / scale])
+    assert points["raw_score"][weight < 1 - 1e-9].min() > -1e-3
+    assert points["raw_score"][weight > 0].max() < 1e-3
+
+
+def test_svm_shares_weights_among_categories_of_equal_count():
+    counts = np.array([1] * 40 + [2] * 30 + [50])
+    p = counts / counts.sum()
+    spread = p * (1 - p)
+    pts = svm.Points(u=p / spread, v=(1 - 2 * p) / spread, s_const=float(np.sum(p * p / spread)))
+    alpha, rho = svm.solve(pts, counts, 0.1, "rbf", 1 / len(counts), tol=1e-8)
+    grad = sum(alpha[i] * svm.kernel_row(pts, i, "rbf", 1 / len(counts), 3, 0.0) for i in range(len(counts)))
+    assert alpha.sum() == pytest.approx(0.1 * counts.sum())
+    assert np.all(grad[alpha < counts - 1e-9] >= rho - 1e-6) and np.all(grad[alpha > 1e-9] <= rho + 1e-6)
+    assert svm.decision(pts, alpha, rho, "rbf", 1 / len(counts)) == pytest.approx(grad - rho, abs=1e-9)
