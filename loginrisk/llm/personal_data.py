@@ -3,8 +3,9 @@
 Electronic addresses, network addresses, card and telephone numbers are found
 by their forms. These seeds teach patterns: the two words before an entity. A
 graph joins patterns to the values seen after them, and scores pass along it a
-few times: a pattern is as good as its values, a value as good as its patterns.
-Sure patterns then find values that look alike but miss the strict form, such
+few times: a pattern is as good as its values, a value as good as its other
+patterns. Word pairs that mostly precede ordinary words teach nothing. Sure
+patterns then find values that look alike but miss the strict form, such
 as a telephone number without a country code. All of it runs as native
 expressions and joins.
 """
@@ -39,6 +40,8 @@ CANDIDATE = r"(?<!\S)(?=[^\s0-9@]{0,64}[0-9@])\S{6,64}(?!\S)"
 KINDS = list(FORMS)
 #: A sure pattern has this score and this many different seeds.
 MIN_SCORE, MIN_SEEDS, ROUNDS = 0.8, 3, 3
+#: In so large a part of all its places, a sure pattern stands before an entity or what looks like one.
+MIN_SHARE = 0.8
 _CONTEXT_CHARS = 48
 
 
@@ -99,22 +102,44 @@ def _pattern(before: Column) -> Column:
     return F.nullif(F.regexp_replace(words, r"[^\p{L}]+", " "), F.lit(""))
 
 
-def _sure_patterns(seen: DataFrame) -> DataFrame:
-    """Score the graph of patterns and values in ``seen`` (kind, pattern, value, seed); return sure (kind, pattern)."""
-    edges = write_table(seen.groupBy("kind", "pattern", "value").agg(F.max("seed").alias("seed")),
-                        run_dir(seen.sparkSession, "pattern-graph"))
+def _all_patterns(text: Column) -> Column:
+    """The two words before every word or number of a text, as ``_pattern`` gives them."""
+    pairs = F.regexp_extract_all(F.lower(text), F.lit(
+        r"(?<!\p{L})(?=(\p{L}++[^\p{L}\n0-9]{1,3}+\p{L}++)[^\p{L}\n0-9]{1,6}+[\p{L}0-9])"), F.lit(1))
+    return F.transform(pairs, lambda x: F.regexp_replace(x, r"[^\p{L}]+", " "))
+
+
+def _sure_patterns(seen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Score the graph of patterns and values in ``seen``; return sure (kind, pattern).
+
+    ``seen`` has kind, pattern, value, seed and ``part``, which adds up to one
+    for each place. ``texts`` (text) tells how often a pattern stands anywhere.
+    """
+    spark = seen.sparkSession
+    edges = write_table(seen.groupBy("kind", "pattern", "value").agg(F.max("seed").alias("seed"), F.sum("part").alias("places")),
+                        run_dir(spark, "pattern-graph"))
     size = edges.count()
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
-        patterns = scored.groupBy("kind", "pattern").agg(
-            F.avg("score").alias("trust"), F.sum("seed").alias("seeds"))
-        values = (edges.join(patterns, ["kind", "pattern"]).groupBy("kind", "value")
-                  .agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))).alias("worth")))
-        scored = edges.join(values, ["kind", "value"]).withColumn(
-            "score", F.when(F.col("seed") == 1, F.lit(1.0)).otherwise(F.col("worth")))
-        scored = saved(scored.select("kind", "pattern", "value", "seed", "score"), "pattern-scores", size)
-    return (scored.groupBy("kind", "pattern").agg(F.avg("score").alias("trust"), F.sum("seed").alias("seeds"))
-            .filter((F.col("trust") >= MIN_SCORE) & (F.col("seeds") >= MIN_SEEDS)).select("kind", "pattern"))
+        patterns = scored.groupBy("kind", "pattern").agg(F.avg("score").alias("trust"))
+        doubts = edges.join(patterns, ["kind", "pattern"]).select(
+            "kind", "pattern", "value", "seed", F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6))).alias("doubt"))
+        values = doubts.groupBy("kind", "value").agg(F.sum("doubt").alias("doubts"))
+        # Without the pattern's own word for it, or a pattern would confirm itself.
+        others = 1 - F.exp(F.least(F.col("doubts") - F.col("doubt"), F.lit(0.0)))
+        scored = saved(doubts.join(values, ["kind", "value"]).select(
+            "kind", "pattern", "value", "seed", F.when(F.col("seed") == 1, F.lit(1.0)).otherwise(others).alias("score")),
+            "pattern-scores", size)
+    good = saved(scored.groupBy("kind", "pattern").agg(F.avg("score").alias("trust"), F.sum("seed").alias("seeds"))
+                 .filter((F.col("trust") >= MIN_SCORE) & (F.col("seeds") >= MIN_SEEDS)).select("kind", "pattern"),
+                 "good-patterns", size)
+    if good.isEmpty():
+        return good
+    anywhere = (texts.select(F.explode(_all_patterns(F.col("text"))).alias("pattern"))
+                .join(good.select("pattern").distinct(), "pattern", "left_semi").groupBy("pattern").count())
+    usual = (edges.groupBy("pattern").agg(F.sum("places").alias("places")).join(anywhere, "pattern")
+             .filter(F.col("places") >= MIN_SHARE * F.col("count")).select("pattern"))
+    return saved(good.join(usual, "pattern").select("kind", "pattern"), "sure-patterns", size)
 
 
 def _found(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
@@ -127,20 +152,21 @@ def _found(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
         words.alias("words")), run_dir(spark, "personal-data"))
 
     seeds = scanned.select(F.explode("fixed").alias("x")).select(
-        "x.kind", _pattern(F.col("x.before")).alias("pattern"), "x.value", F.lit(1).alias("seed"))
+        "x.kind", _pattern(F.col("x.before")).alias("pattern"), "x.value", F.lit(1).alias("seed"), F.lit(1.0).alias("part"))
     apart = F.filter("words", lambda w: ~F.exists(
         "fixed", lambda x: (x["start"] < w["end"]) & (w["start"] < x["end"])))
     tests = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(form).alias("form")) for k, form in LOOSE.items()])
     core = F.regexp_extract("x.value", r"^[\"'(<\[]*(.*?)[^A-Za-z0-9]*$", 1)
     loose = (scanned.filter(F.size("words") > 0).select("row", F.explode(apart).alias("x"))
              .select("row", "x.*", core.alias("core")).drop("kind").filter("core != ''")
-             .select("*", F.explode(F.filter(tests, lambda t: F.regexp_like(F.col("core"), t["form"]))).alias("t"))
-             .select("row", "t.kind", _pattern(F.col("before")).alias("pattern"), F.col("core").alias("value"),
+             .withColumn("fits", F.filter(tests, lambda t: F.regexp_like(F.col("core"), t["form"])))
+             .select("*", F.explode("fits").alias("t"))
+             .select("row", (1 / F.size("fits")).alias("part"), "t.kind", _pattern(F.col("before")).alias("pattern"), F.col("core").alias("value"),
                      (F.col("start") + F.instr("value", F.col("core")) - 1).alias("start"))
              .filter("pattern IS NOT NULL"))
     seen = seeds.filter("pattern IS NOT NULL").union(
-        loose.select("kind", "pattern", "value", F.lit(0)))
-    learned = loose.join(_sure_patterns(seen), ["kind", "pattern"]).groupBy("row").agg(F.collect_set(F.struct(
+        loose.select("kind", "pattern", "value", F.lit(0), "part"))
+    learned = loose.join(_sure_patterns(seen, docs.select(text.alias("text"))), ["kind", "pattern"]).groupBy("row").agg(F.collect_set(F.struct(
         "kind", "start", (F.col("start") + F.char_length("value")).alias("end"))).alias("learned"))
     learned = write_table(learned, run_dir(spark, "learned-spans"))
 

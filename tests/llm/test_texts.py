@@ -125,6 +125,17 @@ def test_personal_data_by_form_and_by_context(spark):
     assert clean[10] == "please call phone number <PHONE> now" and clean[11] is None and clean[12] == ""
 
 
+def test_chance_contexts_teach_no_personal_data(spark):
+    # Invented numbers: three valid cards among six that fail the check sum, and a pair that mostly precedes words.
+    cards = ["4111111111111111", "5500005555555559", "4012888888881881"]
+    rows = [f"he saw grey stones {x} there" for x in [*cards, *(f"411111111111{i}112" for i in range(1000, 1006))]]
+    rows += [f"we met at noon +1 555 010 {1000 + i} again" for i in range(5)] + ["we met at noon 555-010-2222 again"]
+    rows += [f"we met at noon {word} again" for word in ("once", "twice", "there", "gladly")]
+    found = {r.doc_id: r for r in personal_data.find(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert [len(found[i].fixed) for i in range(len(rows))] == [1] * 3 + [0] * 6 + [1] * 5 + [0] * 5
+    assert all(r.spans == r.fixed for r in found.values())
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark):
     # Invented words stand for insults.
     rng, rows, labels = np.random.default_rng(0), [], []
