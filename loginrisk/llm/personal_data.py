@@ -1,8 +1,8 @@
 """Personal data in texts: fixed forms, and what stands where they usually stand.
 
 Electronic addresses, network addresses, card and telephone numbers are found
-by their forms. These seeds teach patterns: the two words before an entity. A
-graph joins patterns to the values seen after them, and scores pass along it a
+by their forms. These seeds teach patterns: the two words before an entity, or
+the one between it and the start of its line. A graph joins patterns to the values seen after them, and scores pass along it a
 few times: a pattern is as good as its values, a value as good as its other
 patterns. Word pairs that mostly precede ordinary words teach nothing. Sure
 patterns then find values that look alike but miss the strict form, such
@@ -33,10 +33,13 @@ HINTS = {"email": "@", "phone": "+"}
 LOOSE = {
     "email": r"^[^@]+@[^@]+$",
     "ip": r"^[0-9]{1,3}([.:][0-9]{1,3}){3}(:[0-9]+)?$",
-    "card": r"^[0-9Xx*-]*[0-9]{4}[0-9Xx*-]{8,}$",
-    "phone": r"^\(?[0-9][0-9().-]{5,}[0-9]$",
+    "card": r"^[0-9Xx*-]*[0-9]{4}[0-9Xx*-]{8,}$|^(?:[0-9][\x20.-]?){13,19}$",
+    "phone": r"^\(?[0-9][0-9().-]{5,}[0-9]$|^(?=(?:[^0-9]?[^0-9]?[0-9]){7,15}$)\(?[0-9][\x20().0-9-]+$",
 }
 CANDIDATE = r"(?<!\S)(?=[^\s0-9@]{0,64}[0-9@])\S{6,64}(?!\S)"
+#: Groups of digits with single spaces, dots, hyphens or brackets between them, and one space at least.
+SPACED = (r"(?<!\S)(?=[0-9().-]{1,24}\x20\(?[0-9])\(?+[0-9]++\)?+(?:[\x20.-]?+\(?+[0-9]{2,}+\)?+){1,8}+"
+          r"(?=[^\w\s]{0,8}+(?:\s|$))")
 KINDS = list(FORMS)
 #: A sure pattern has this score and this many different seeds.
 MIN_SCORE, MIN_SEEDS, ROUNDS = 0.8, 3, 3
@@ -52,9 +55,11 @@ def _occurrences(text: Column, form: str, kind: str) -> Column:
 
     def add(before, x):
         start = F.coalesce(F.try_element_at(before, F.lit(-1))["end"], F.lit(0)) + F.char_length(x["gap"])
+        # A text begins like any other line.
+        gap = F.concat(F.when(F.size(before) == 0, "\n").otherwise(""), x["gap"])
         return F.concat(before, F.array(F.struct(
             F.lit(kind).alias("kind"), start.alias("start"), (start + F.char_length(x["value"])).alias("end"),
-            x["value"].alias("value"), F.right(x["gap"], F.lit(_CONTEXT_CHARS)).alias("before"))))
+            x["value"].alias("value"), F.right(gap, F.lit(_CONTEXT_CHARS)).alias("before"))))
 
     return F.aggregate(found, F.lit([]).cast(_SPANS), add)
 
@@ -97,16 +102,21 @@ def _fixed(text: Column) -> Column:
 
 
 def _pattern(before: Column) -> Column:
-    """The two words before a value, or null: other values and line ends separate."""
-    words = F.regexp_extract(F.lower(before), r"(?:^|[^\p{L}])(\p{L}+[^\p{L}\n0-9]{1,3}\p{L}+)[^\p{L}\n0-9]{1,4}$", 1)
-    return F.nullif(F.regexp_replace(words, r"[^\p{L}]+", " "), F.lit(""))
+    """The two words before a value, or a line's only word before it, or null: other values and line ends separate."""
+    lower = F.lower(before)
+    words = F.regexp_extract(lower, r"(?:^|[^\p{L}])(\p{L}+[^\p{L}\n0-9]{1,3}\p{L}+)[^\p{L}\n0-9]{1,4}$", 1)
+    first = F.regexp_extract(lower, r"\n[^\p{L}\n0-9]{0,4}(\p{L}+)[^\p{L}\n0-9]{1,4}$", 1)
+    return F.when(words != "", F.regexp_replace(words, r"[^\p{L}]+", " ")).when(first != "", F.concat(F.lit("\n"), first))
 
 
 def _all_patterns(text: Column) -> Column:
-    """The two words before every word or number of a text, as ``_pattern`` gives them."""
-    pairs = F.regexp_extract_all(F.lower(text), F.lit(
+    """What ``_pattern`` gives before every word or number of a text."""
+    lower = F.concat(F.lit("\n"), F.lower(text))
+    pairs = F.regexp_extract_all(lower, F.lit(
         r"(?<!\p{L})(?=(\p{L}++[^\p{L}\n0-9]{1,3}+\p{L}++)[^\p{L}\n0-9]{1,6}+[\p{L}0-9])"), F.lit(1))
-    return F.transform(pairs, lambda x: F.regexp_replace(x, r"[^\p{L}]+", " "))
+    firsts = F.regexp_extract_all(lower, F.lit(r"\n[^\p{L}\n0-9]{0,4}+(\p{L}++)[^\p{L}\n0-9]{1,6}+[\p{L}0-9]"), F.lit(1))
+    return F.concat(F.transform(pairs, lambda x: F.regexp_replace(x, r"[^\p{L}]+", " ")),
+                    F.transform(firsts, lambda x: F.concat(F.lit("\n"), x)))
 
 
 def _sure_patterns(seen: DataFrame, texts: DataFrame) -> DataFrame:
@@ -146,7 +156,14 @@ def _found(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     """Rows of ``doc`` (a struct of the columns ``keep``), ``fixed`` and ``spans`` (fixed and learned finds)."""
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = F.when(text.rlike("[0-9@]"), _occurrences(text, CANDIDATE, "")).otherwise(F.lit([]).cast(_SPANS))
+    none = F.lit([]).cast(_SPANS)
+    spaced = F.when(text.rlike(r"[0-9]\)?\x20\(?[0-9]"), _occurrences(text, SPACED, "")).otherwise(none)
+    single = F.when(text.rlike("[0-9@]"), _occurrences(text, CANDIDATE, "")).otherwise(none)
+    # A word that begins a longer run of digits that looks like an entity is part of it.
+    runs = F.filter(spaced, lambda x: F.exists(F.array(F.lit(LOOSE["card"]), F.lit(LOOSE["phone"])), lambda form: F.regexp_like(
+        F.regexp_replace(x["value"], r"\)$", ""), form)))
+    words = F.transform(F.array(F.struct(runs.alias("runs"), single.alias("single"))), lambda x: F.concat(
+        x["runs"], F.filter(x["single"], lambda w: ~F.exists(x["runs"], lambda y: y["start"] == w["start"]))))[0]
     scanned = write_table(docs.select(
         F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("doc"), _fixed(text).alias("fixed"),
         words.alias("words")), run_dir(spark, "personal-data"))
@@ -156,7 +173,7 @@ def _found(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     apart = F.filter("words", lambda w: ~F.exists(
         "fixed", lambda x: (x["start"] < w["end"]) & (w["start"] < x["end"])))
     tests = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(form).alias("form")) for k, form in LOOSE.items()])
-    core = F.regexp_extract("x.value", r"^[\"'(<\[]*(.*?)[^A-Za-z0-9]*$", 1)
+    core = F.regexp_extract("x.value", r"^(?:[\"'<\[]|\((?![0-9]+\)))*(.*?)[^A-Za-z0-9]*$", 1)
     loose = (scanned.filter(F.size("words") > 0).select("row", F.explode(apart).alias("x"))
              .select("row", "x.*", core.alias("core")).drop("kind").filter("core != ''")
              .withColumn("fits", F.filter(tests, lambda t: F.regexp_like(F.col("core"), t["form"])))

@@ -125,6 +125,19 @@ def test_personal_data_by_form_and_by_context(spark):
     assert clean[10] == "please call phone number <PHONE> now" and clean[11] is None and clean[12] == ""
 
 
+def test_personal_data_in_groups_of_digits_and_after_line_starts(spark):
+    # Invented numbers.
+    rows = [f"my phone number +1 555 010 {1000 + i} today" for i in range(12)]
+    rows += [f"Dear all,\nPhone: +1 555 010 {2000 + i}" for i in range(12)]
+    finds = {"my phone number 017 555 7713 today": "017 555 7713", "my phone number (017) 555-7713.": "(017) 555-7713",
+             "Phone: 555-010-2222": "555-010-2222", "Hello\nPhone: 555 010 2222, thanks": "555 010 2222", "Phone: (555 010 2222)": "555 010 2222"}
+    docs = spark.createDataFrame(list(enumerate([*rows, *finds, "12 " * 40000, "12 " * 40000 + "x"])), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find(docs).collect()}
+    for i, (text, value) in enumerate(finds.items(), len(rows)):
+        assert [(s.kind, text[s.start:s.end]) for s in found[i]] == [("phone", value)]
+    assert found[len(rows) + 5] == found[len(rows) + 6] == []
+
+
 def test_chance_contexts_teach_no_personal_data(spark):
     # Invented numbers: three valid cards among six that fail the check sum, and a pair that mostly precedes words.
     cards = ["4111111111111111", "5500005555555559", "4012888888881881"]
