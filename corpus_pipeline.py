@@ -14,18 +14,34 @@ from loginrisk.llm import jobs, personal_data, simhash
 from loginrisk.runtime import run_dir, write_table
 
 
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` each, since a ``doc_id`` can be null or repeated; written, so that keys stay."""
+    return write_table(docs.withColumn("row_key", F.monotonically_increasing_id()), run_dir(spark, "keyed-documents"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity model rejects."""
-    scores = jobs.scored_documents(spark, docs, sf_dir)
-    toxic = write_table(scores.filter(F.col("score") >= jobs.TOXIC_SCORE).select("doc_id"), run_dir(spark, "toxic-documents"))
-    return docs.join(toxic, "doc_id", "left_anti")
+    """Leave out documents that the toxicity model rejects, each judged by its own text."""
+    keyed = _keyed(spark, docs)
+    scores = jobs.scored_documents(spark, keyed, sf_dir, "row_key")
+    toxic = write_table(scores.filter(F.col("score") >= jobs.TOXIC_SCORE).select("row_key"), run_dir(spark, "toxic-documents"))
+    return keyed.join(toxic, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    copies = write_table(groups.filter("doc_id != component_id").select("doc_id"), run_dir(spark, "near-copies"))
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one document of each group of near-duplicates: the one with the smallest id, null ids last.
+
+    Of repeated rows, one stays.
+    """
+    keyed = _keyed(spark, docs)
+    groups = write_table(simhash.near_duplicates(keyed, "row_key").select("row_key", "component_id"), run_dir(spark, "near-groups"))
+    shared = write_table(groups.groupBy("component_id").count().filter("count > 1").select("component_id"),
+                         run_dir(spark, "shared-groups"))
+    members = write_table(groups.join(shared, "component_id").join(keyed.select("row_key", "doc_id"), "row_key"),
+                          run_dir(spark, "group-members"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = members.groupBy("component_id").agg(first.alias("row_key"))
+    copies = write_table(members.join(kept, "row_key", "left_anti").select("row_key"), run_dir(spark, "near-copies"))
+    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -73,9 +73,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "offending")
 
 
-def scored_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def scored_documents(spark: SparkSession, docs: DataFrame, data_dir: str, id_col: str = "doc_id") -> DataFrame:
     labels = read(spark, data_dir, "labels").filter(~held_out())
-    return toxicity.score(docs, toxicity.train(docs, labels), threshold=TOXIC_SCORE)
+    return toxicity.score(docs, toxicity.train(docs, labels), id_col, threshold=TOXIC_SCORE)
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
