@@ -46,13 +46,14 @@ def document_token_counts(spark: SparkSession, data_dir: str, vocabulary: str =
 
 def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
     """Pieces of all documents in training sequences, each piece with a checksum of its ids."""
-    return packed_pieces(read(spark, data_dir, "documents"), vocabulary)
+    return packed_pieces(read(spark, data_dir, "documents"), vocabulary).drop("ids")
 
 
 def packed_pieces(docs: DataFrame, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
+    """Pieces of ``docs`` in training sequences: their places, the token ids and a checksum of these."""
     pieces = packing.pack(docs, read_tokenizer(vocabulary))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+                         "sequence_id", "offset", "ids")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

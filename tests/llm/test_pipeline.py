@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline, over small rows made up for the tests."""
 
+import zlib
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -22,3 +24,9 @@ def test_one_of_each_group_of_copies_stays(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs.repartition(3), "")
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(3, a), (7, b), (None, c), (7, d)}
     assert kept.count() == 4
+
+
+def test_the_result_holds_the_token_ids(spark):
+    rows = corpus_pipeline.pack_sequences(spark, spark.createDataFrame([(1, "one two three"), (2, None)], SCHEMA), "").collect()
+    assert len(rows) == 2
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
