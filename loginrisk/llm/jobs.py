@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from loginrisk.llm import (
     byte_bpe,
+    conversation_repair,
     embedding_links,
     packing,
+    periodic_runs,
     personal_data,
+    quality_rules,
     simhash,
     sketches,
     token_counts,
@@ -136,3 +139,36 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.union(revisits.drop("bytes", "sha1").join(stored, "refers_to", "left").select(answers.columns)).select(
         "page_id", F.col("bytes").alias("payload_bytes"), F.col("sha1").alias("payload_digest"),
         F.col("kind").alias("record_type"), "refers_to")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic passages of every document: how many, the longest one, and digests of all of them and of the collapsed text."""
+    runs = periodic_runs.periodic_runs(docs)
+    size = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return runs.withColumn("longest", F.array_max(size)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size, symbols and repetitions, and whether it passes all quality rules."""
+    figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality_rules.judge(read(spark, data_dir, "documents"), figures)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", *figures, failed.alias("base_failed"), "kept")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, edits and result of each conversation's repair. ``conversations`` (conv_id) may hold some without turns."""
+    gaps = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
+    numbers = turns.groupBy(F.struct("conv_id").alias("conversation")).agg(gaps.alias("gaps"))
+    repaired = conversation_repair.summarize(conversation_repair.repair(turns))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (conversations.select(F.struct("conv_id").alias("conversation")).distinct()
+            .join(numbers, "conversation", "left").join(repaired, "conversation", "left")
+            .select("conversation.conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+                    F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
