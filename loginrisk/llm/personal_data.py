@@ -36,16 +36,20 @@ LOOSE = {
     "card": r"^[0-9Xx*-]*[0-9]{4}[0-9Xx*-]{8,}$|^(?:[0-9][\x20.-]?){13,19}$",
     "phone": r"^\(?[0-9][0-9().-]{5,}[0-9]$|^(?=(?:[^0-9]?[^0-9]?[0-9]){7,15}$)\(?[0-9][\x20().0-9-]+$",
 }
-CANDIDATE = r"(?<!\S)(?=[^\s0-9@]{0,64}[0-9@])\S{6,64}(?!\S)"
+CANDIDATE = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S{3,}+"
 #: Groups of digits with single spaces, dots, hyphens or brackets between them, and one space at least.
-SPACED = (r"(?<!\S)(?=[0-9().-]{1,24}\x20\(?[0-9])\(?+[0-9]++\)?+(?:[\x20.-]?+\(?+[0-9]{2,}+\)?+){1,8}+"
-          r"(?=[^\w\s]{0,8}+(?:\s|$))")
+#: No loose form has over 19 digits, and so none has over ten groups.
+SPACED = (r"(?<!\S)(?=[0-9().-]{1,48}\x20\(?[0-9])\(?+[0-9]++\)?+(?:[\x20.-]?+\(?+[0-9]{2,}+\)?+){1,9}+"
+          r"(?=[^\w\s]*+(?:\s|$))")
 KINDS = list(FORMS)
 #: A sure pattern has this score and this many different seeds.
 MIN_SCORE, MIN_SEEDS, ROUNDS = 0.8, 3, 3
 #: In so large a part of all its places, a sure pattern stands before an entity or what looks like one.
 MIN_SHARE = 0.8
-_CONTEXT_CHARS = 48
+#: One document in so many is counted first, which rules out most ordinary word pairs.
+FIRST_PART = 64
+#: A pattern has no more blanks than this between and around its words.
+_CONTEXT_BLANKS = 9
 
 
 def _occurrences(text: Column, form: str, kind: str) -> Column:
@@ -59,7 +63,7 @@ def _occurrences(text: Column, form: str, kind: str) -> Column:
         gap = F.concat(F.when(F.size(before) == 0, "\n").otherwise(""), x["gap"])
         return F.concat(before, F.array(F.struct(
             F.lit(kind).alias("kind"), start.alias("start"), (start + F.char_length(x["value"])).alias("end"),
-            x["value"].alias("value"), F.right(gap, F.lit(_CONTEXT_CHARS)).alias("before"))))
+            x["value"].alias("value"), F.substring_index(gap, " ", -1 - _CONTEXT_BLANKS).alias("before"))))
 
     return F.aggregate(found, F.lit([]).cast(_SPANS), add)
 
@@ -104,8 +108,8 @@ def _fixed(text: Column) -> Column:
 def _pattern(before: Column) -> Column:
     """The two words before a value, or a line's only word before it, or null: other values and line ends separate."""
     lower = F.lower(before)
-    words = F.regexp_extract(lower, r"(?:^|[^\p{L}])(\p{L}+[^\p{L}\n0-9]{1,3}\p{L}+)[^\p{L}\n0-9]{1,4}$", 1)
-    first = F.regexp_extract(lower, r"\n[^\p{L}\n0-9]{0,4}(\p{L}+)[^\p{L}\n0-9]{1,4}$", 1)
+    words = F.regexp_extract(lower, r"(?:^|[^\p{L}])(\p{L}++[^\p{L}\n0-9]{1,3}+\p{L}++)[^\p{L}\n0-9]{1,4}+$", 1)
+    first = F.regexp_extract(lower, r"\n[^\p{L}\n0-9]{0,4}+(\p{L}++)[^\p{L}\n0-9]{1,4}+$", 1)
     return F.when(words != "", F.regexp_replace(words, r"[^\p{L}]+", " ")).when(first != "", F.concat(F.lit("\n"), first))
 
 
@@ -131,25 +135,30 @@ def _sure_patterns(seen: DataFrame, texts: DataFrame) -> DataFrame:
     size = edges.count()
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
-        patterns = scored.groupBy("kind", "pattern").agg(F.avg("score").alias("trust"))
+        patterns = saved(scored.groupBy("kind", "pattern").agg(F.avg("score").alias("trust")), "pattern-trust", size)
         doubts = edges.join(patterns, ["kind", "pattern"]).select(
             "kind", "pattern", "value", "seed", F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6))).alias("doubt"))
-        values = doubts.groupBy("kind", "value").agg(F.sum("doubt").alias("doubts"))
+        values = saved(doubts.groupBy("kind", "value").agg(F.sum("doubt").alias("doubts")), "value-doubts", size)
         # Without the pattern's own word for it, or a pattern would confirm itself.
         others = 1 - F.exp(F.least(F.col("doubts") - F.col("doubt"), F.lit(0.0)))
         scored = saved(doubts.join(values, ["kind", "value"]).select(
             "kind", "pattern", "value", "seed", F.when(F.col("seed") == 1, F.lit(1.0)).otherwise(others).alias("score")),
             "pattern-scores", size)
     good = saved(scored.groupBy("kind", "pattern").agg(F.avg("score").alias("trust"), F.sum("seed").alias("seeds"))
-                 .filter((F.col("trust") >= MIN_SCORE) & (F.col("seeds") >= MIN_SEEDS)).select("kind", "pattern"),
-                 "good-patterns", size)
-    if good.isEmpty():
-        return good
-    anywhere = (texts.select(F.explode(_all_patterns(F.col("text"))).alias("pattern"))
-                .join(good.select("pattern").distinct(), "pattern", "left_semi").groupBy("pattern").count())
-    usual = (edges.groupBy("pattern").agg(F.sum("places").alias("places")).join(anywhere, "pattern")
-             .filter(F.col("places") >= MIN_SHARE * F.col("count")).select("pattern"))
-    return saved(good.join(usual, "pattern").select("kind", "pattern"), "sure-patterns", size)
+                 .filter((F.col("trust") >= MIN_SCORE) & (F.col("seeds") >= MIN_SEEDS))
+                 .join(edges.groupBy("pattern").agg(F.sum("places").alias("places")), "pattern")
+                 .select("kind", "pattern", "places"), "good-patterns", size)
+    # A part of the documents can hold too many other places of a pattern already; few patterns are left for the whole count.
+    for part in (FIRST_PART, 1):
+        if good.isEmpty():
+            break
+        counted = (texts.filter(F.pmod(F.xxhash64("text"), F.lit(part)) == 0)
+                   .select(F.explode(_all_patterns(F.col("text"))).alias("pattern"))
+                   .join(good.select("pattern").distinct(), "pattern", "left_semi").groupBy("pattern").count())
+        good = saved(good.join(counted, "pattern", "left")
+                     .filter(F.col("places") >= MIN_SHARE * F.coalesce("count", F.lit(0)))
+                     .select("kind", "pattern", "places"), "sure-patterns", size)
+    return good.select("kind", "pattern")
 
 
 def _found(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
@@ -173,7 +182,9 @@ def _found(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
     apart = F.filter("words", lambda w: ~F.exists(
         "fixed", lambda x: (x["start"] < w["end"]) & (w["start"] < x["end"])))
     tests = F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(form).alias("form")) for k, form in LOOSE.items()])
-    core = F.regexp_extract("x.value", r"^(?:[\"'<\[]|\((?![0-9]+\)))*(.*?)[^A-Za-z0-9]*$", 1)
+    # Without opening brackets and quotes before and anything but letters and digits after.
+    core = F.regexp_replace(F.regexp_replace("x.value", r"^(?:[\"'<\[]|\((?![0-9]+\)))++", ""),
+                            r"(?:^|(?<=[A-Za-z0-9]))[^A-Za-z0-9]++$", "")
     loose = (scanned.filter(F.size("words") > 0).select("row", F.explode(apart).alias("x"))
              .select("row", "x.*", core.alias("core")).drop("kind").filter("core != ''")
              .withColumn("fits", F.filter(tests, lambda t: F.regexp_like(F.col("core"), t["form"])))

@@ -1,6 +1,7 @@
 """Operators on texts against brute-force versions, over small rows made up for the tests."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -138,6 +139,38 @@ def test_personal_data_in_groups_of_digits_and_after_line_starts(spark):
     assert found[len(rows) + 5] == found[len(rows) + 6] == []
 
 
+def test_long_words_neither_hide_a_context_nor_an_address(spark):
+    # Invented numbers and addresses.
+    word = "telefon" * 40
+    rows = [f"ring {word} number +1 555 010 {1000 + i} today" for i in range(6)] + [f"write to me x{i}@mail.example now" for i in range(14)]
+    finds = {f"ring {word} number 555-010-2222 today": "555-010-2222", f"write to me {'a1' * 90}@localhost now": "a1" * 90 + "@localhost",
+             "write to me b@c, now": "b@c"}
+    texts = [*rows, *finds, "ring 1" + "." * 90000 + "1 " + "(" * 90000 + "1", "@" * 90000]
+    found = {r.doc_id: r.spans for r in personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, (text, value) in enumerate(finds.items(), len(rows)):
+        assert [text[s.start:s.end] for s in found[i]] == [value]
+    assert found[len(texts) - 2] == found[len(texts) - 1] == []
+
+
+def test_fixed_forms_are_found_as_by_plain_search(spark):
+    # Invented numbers and addresses.
+    rng = np.random.default_rng(5)
+    parts = ["a.b@c.de", "x@y", "@", "10.0.0.1", "1.2.3.400", ".", "+1 555 010 2222", "+", "4111 1111 1111 1111", "4111-1111-1111-1112", "7", " ", "\n", "é", "(", ")", "-"]
+    texts = ["".join(rng.choice(parts, 12)) for _ in range(300)]
+
+    def luhn(value):
+        digits = [int(c) for c in reversed(re.sub("[^0-9]", "", value))]
+        return 13 <= len(digits) <= 19 and sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+
+    forms = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", luhn),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(re.sub("[^0-9]", "", v)) <= 15)}
+    for row in personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        assert [(s.kind, s.start, s.end) for s in row.fixed] == [
+            (kind, m.start(), m.end()) for kind, (form, valid) in forms.items() for m in re.finditer(form, texts[row.doc_id]) if valid(m.group())]
+
+
 def test_chance_contexts_teach_no_personal_data(spark):
     # Invented numbers: three valid cards among six that fail the check sum, and a pair that mostly precedes words.
     cards = ["4111111111111111", "5500005555555559", "4012888888881881"]
