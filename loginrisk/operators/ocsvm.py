@@ -28,7 +28,8 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("sv", T.ArrayType(T.StructType([
         T.StructField("z", T.DoubleType()), T.StructField("cat", T.StringType()),
         T.StructField("u", T.DoubleType()), T.StructField("v", T.DoubleType()),
-        T.StructField("alpha", T.DoubleType())]))),
+        T.StructField("alpha", T.DoubleType()), T.StructField("num", T.DoubleType()),
+        T.StructField("cnt", T.LongType())]))),
     T.StructField("s_const", T.DoubleType()),
     T.StructField("gamma", T.DoubleType()),
     T.StructField("rho", T.DoubleType()),
@@ -78,11 +79,11 @@ def _fitter(params: SvmParams):
         dec = svm.decision(pts, alpha, rho, params.kernel, gamma, params.degree, params.coef0)
         sv = []
         for i in np.nonzero(alpha > 0)[0]:
+            vector = {"alpha": float(alpha[i]), "cnt": int(counts[i])}
             if pts.z is not None:
-                sv.append({"z": float(pts.z[i]), "cat": None, "u": None, "v": None, "alpha": float(alpha[i])})
+                sv.append({"z": float(pts.z[i]), "cat": None, "u": None, "v": None, "num": float(pdf["num"].iloc[i]), **vector})
             else:
-                sv.append({"z": None, "cat": pdf["cat"].iloc[i], "u": float(pts.u[i]), "v": float(pts.v[i]),
-                           "alpha": float(alpha[i])})
+                sv.append({"z": None, "cat": pdf["cat"].iloc[i], "u": float(pts.u[i]), "v": float(pts.v[i]), "num": None, **vector})
         model = dict(row_type="model", user_id=user, feature=feat, num=None, cat=None, raw_score=None, sv=sv, s_const=s_const,
                      gamma=gamma, rho=rho, mean=mean, scale=scale, n=n)
         values = dict.fromkeys(model) | dict(row_type="point", user_id=user, feature=feat, num=pdf["num"], cat=pdf["cat"],
