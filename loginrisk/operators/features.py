@@ -13,22 +13,21 @@ from pyspark.sql import functions as F
 
 from .. import config
 from . import ordering
+from .busy import join_users
 
-PREFIX_BYTES = 12  # leading bytes of a category that pick the range its position is counted in
 
+def _counted_sessions(sessions: DataFrame, min_samples: int) -> DataFrame:
+    """Sessions of users with at least ``min_samples`` sessions, with that number as ``_n``."""
+    s = sessions.filter(F.col("user_id").isNotNull())
+    counts = s.groupBy("user_id").agg(F.count("*").alias("_n")).filter(F.col("_n") >= min_samples)
+    return join_users(s, counts)
 
-def eligible_sessions(sessions: DataFrame, min_samples: int = 2) -> DataFrame:
-    """Sessions of users with at least ``min_samples`` sessions.
 
-    The per-user counts are a partial aggregate; the semi join on user is
-    where a shared account's rows meet, and adaptive execution splits that
-    skewed partition.
-    """
-    s = sessions.filter(F.col("user_id").isNotNull())
+def eligible_sessions(sessions: DataFrame, min_samples: int = 2) -> DataFrame:
+    """Sessions of users with at least ``min_samples`` sessions."""
     if min_samples <= 1:
-        return s
-    counts = s.groupBy("user_id").agg(F.count("*").alias("_n")).filter(F.col("_n") >= min_samples)
-    return s.join(counts.select("user_id"), "user_id", "left_semi")
+        return sessions.filter(F.col("user_id").isNotNull())
+    return _counted_sessions(sessions, min_samples).select(sessions.columns)
 
 
 def _num(c: str) -> Column:
@@ -59,17 +58,15 @@ def points(features: DataFrame) -> DataFrame:
 
 def category_vocabulary(sessions: DataFrame, min_samples: int = 2) -> DataFrame:
     """Per user and categorical feature, the non-NULL categories with count, share and rank."""
-    s = eligible_sessions(sessions, min_samples)
-    total = s.groupBy("user_id").agg(F.count("*").alias("_n"))
-    cats = s.select("user_id", F.explode(F.array(*[
+    s = _counted_sessions(sessions, min_samples)
+    cats = s.select("user_id", "_n", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("category")) for f in config.CATEGORICAL_FEATURES
-    ])).alias("x")).select("user_id", "x.feature", "x.category").filter(F.col("category").isNotNull())
-    counts = cats.groupBy("user_id", "feature", "category").agg(F.count("*").alias("sessions"))
-    key = F.col("category").cast("binary")
-    ranked = ordering.positions(counts.withColumn("_key", key), ["user_id", "feature"], ["_key"],
-                                F.substring(F.col("_key"), 1, PREFIX_BYTES), "position")
-    return ranked.join(total, "user_id").select(
-        "user_id", "feature", "category", "sessions", (F.col("sessions") / F.col("_n")).alias("share"), "position")
+    ])).alias("x")).select("user_id", "_n", "x.feature", "x.category").filter(F.col("category").isNotNull())
+    counts = cats.groupBy("user_id", "feature", "category").agg(F.count("*").alias("sessions"), F.max("_n").alias("_total"))
+    ranked = ordering.positions(ordering.text_bucket(counts, ["user_id", "feature"], "category"), ["user_id", "feature"],
+                                ["category"], F.col("_vb"), "position")
+    return ranked.select(
+        "user_id", "feature", "category", "sessions", (F.col("sessions") / F.col("_total")).alias("share"), "position")
 
 
 def standardize(sessions: DataFrame, min_samples: int = 2) -> DataFrame:
@@ -104,13 +101,11 @@ def holdout_split(sessions: DataFrame, min_samples: int = 2, seed: int = 42) ->
     Sessions are ranked within the user by md5(seed, auth_id); the ranking
     is split into 4096 hash buckets so a busy user is ranked by many tasks.
     """
-    s = eligible_sessions(sessions, min_samples).select("auth_id", "user_id")
+    s = _counted_sessions(sessions, min_samples).select("auth_id", "user_id", F.col("_n").alias("_total"))
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col("auth_id")))
     s = s.withColumn("_h", h)
-    n = s.groupBy("user_id").agg(F.count("*").alias("_n"))
     ranked = ordering.positions(s, ["user_id"], ["_h", "auth_id"], F.substring("_h", 1, 3), "_r")
-    return ranked.join(n, "user_id").select(
-        "auth_id", "user_id", (F.col("_r") <= F.ceil(F.col("_n") / 5)).alias("in_holdout"))
+    return ranked.select("auth_id", "user_id", (F.col("_r") <= F.ceil(F.col("_total") / 5)).alias("in_holdout"))
 
 
 def pending_actions(pending: DataFrame) -> DataFrame:

@@ -138,6 +138,19 @@ def build_sessions(raw: DataFrame, with_os_version: bool = False) -> DataFrame:
     return kept.select(*cols)
 
 
+def lines_of_users(raw: DataFrame, users: DataFrame) -> DataFrame:
+    """All lines of the logins that ``users`` (user_id) started.
+
+    The users' own start lines name the auth ids. Only lines with such an id
+    go on to be parsed and paired, and a short list of ids is broadcast to
+    the scan, so the rest of the log is never shuffled.
+    """
+    msg = F.col("message")
+    ids = (raw.join(users, "user_id", "left_semi").filter(lt.line_type(msg) == "start")
+           .select(lt.auth_key(msg).alias("_auth")).distinct())
+    return raw.withColumn("_auth", lt.auth_key(msg)).join(ids, "_auth", "left_semi").drop("_auth")
+
+
 def approval_stats(sessions: DataFrame) -> DataFrame:
     """Global totals and shares of approved and denied sessions."""
     total = F.count("*")

@@ -85,6 +85,20 @@ def quantile_bucket(df: DataFrame, group: Sequence[str], col: str, pieces: int =
     return df.join(edges, g, "left").withColumn("_vb", vb).drop("_edges")
 
 
+def text_bucket(df: DataFrame, group: Sequence[str], col: str, pieces: int = 1024, min_rows: int = 1 << 16) -> DataFrame:
+    """Like ``quantile_bucket``, for texts in binary order that differ within a group.
+
+    The edges are a hashed choice of about ``pieces`` of the group's own
+    texts, so texts with a long common prefix are split as well as any.
+    """
+    g = list(group)
+    sizes = df.groupBy(*g).agg(F.count("*").alias("_gn")).filter(F.col("_gn") > min_rows)
+    chosen = df.join(sizes, g).filter(F.pmod(F.xxhash64(col), F.greatest(F.floor(F.col("_gn") / pieces), F.lit(1))) == 0)
+    edges = chosen.groupBy(*g).agg(F.sort_array(F.collect_list(col)).alias("_edges"))
+    below = F.size(F.filter("_edges", lambda e: e < F.col(col)))
+    return df.join(edges, g, "left").withColumn("_vb", F.when(F.col("_edges").isNull(), 0).otherwise(below)).drop("_edges")
+
+
 def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], sums: dict[str, Column],
                  bucket: Column) -> DataFrame:
     """Add, for each name in ``sums``, the sum of its expression over the rows

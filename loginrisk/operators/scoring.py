@@ -78,18 +78,20 @@ def _order_map() -> Column:
     return F.create_map(*[x for i, f in enumerate(config.FEATURES) for x in (F.lit(f), F.lit(i))])
 
 
-def weighted_scores(scored_long: DataFrame, det: Detector, keys: list[str]) -> DataFrame:
+def weighted_scores(scored_long: DataFrame, det: Detector, keys: list[str], carried: list[str] = ()) -> DataFrame:
     """Per key: total = sum of raw x profile weight x feature weight in feature order.
 
     ``scored_long`` has one row per key and feature with ``raw_score`` and an
     optional ``profile_weight``. Any NULL raw score makes the total NULL.
+    ``carried`` columns are kept from the one row of each key in which they are not null.
     """
     pw = F.col("profile_weight") if "profile_weight" in scored_long.columns else F.lit(1.0)
     term = F.col("raw_score") * pw * _weight_map(det)[F.col("feature")]
-    parts = scored_long.select(*keys, F.struct(_order_map()[F.col("feature")].alias("i"), term.alias("t")).alias("p"))
-    summed = parts.groupBy(*keys).agg(F.array_sort(F.collect_list("p")).alias("_ps"))
+    parts = scored_long.select(*keys, *carried, F.struct(_order_map()[F.col("feature")].alias("i"), term.alias("t")).alias("p"))
+    summed = parts.groupBy(*keys).agg(F.array_sort(F.collect_list("p")).alias("_ps"),
+                                      *(F.first(c, ignorenulls=True).alias(c) for c in carried))
     total = F.aggregate("_ps", F.lit(0.0).cast("double"), lambda acc, x: acc + x["t"])
-    return summed.select(*keys, F.round(total, 9).alias("score"))
+    return summed.select(*keys, *carried, F.round(total, 9).alias("score"))
 
 
 def risk_verdict(det: Detector) -> Column:
@@ -114,13 +116,17 @@ def score_history(sessions: DataFrame, det: Detector, cfg: config.DetectorConfig
     ``only`` (auth_id column) restricts which sessions are scored; the models
     are still fitted on all of the users' sessions.
     """
-    eligible = runtime.materialize(fx.eligible_sessions(sessions, det.min_samples))
+    eligible = fx.eligible_sessions(sessions, det.min_samples)
+    if fitted is None:
+        eligible = runtime.materialize(eligible)
     fm = fitted or fit_detector(det.name, eligible, cfg)
     target = eligible if only is None else eligible.join(only.select("auth_id").distinct(), "auth_id", "left_semi")
-    long = fx.long_features(target, ["user_id", "auth_id"])
-    scored = _join_raw(long, fm.history_raw(cfg))
-    totals = weighted_scores(scored, det, ["auth_id"])
-    return target.select(*SESSION_OUT).join(totals, "auth_id").select(
+    # One of a session's rows carries its columns, so they come back without a join.
+    session = F.struct(*(c for c in SESSION_OUT if c != "auth_id"))
+    long = fx.long_features(target.withColumn("session", session), ["user_id", "auth_id", "session"]).withColumn(
+        "session", F.when(F.col("feature") == config.FEATURES[0], F.col("session")))
+    totals = weighted_scores(_join_raw(long, fm.history_raw(cfg)), det, ["auth_id"], ["session"])
+    return totals.select("auth_id", "session.*", "score").select(
         F.lit(det.name).alias("detector"), *SESSION_OUT, "score", risk_verdict(det).alias("prediction"))
 
 

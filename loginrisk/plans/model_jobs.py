@@ -41,8 +41,15 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.holdout_split(sessions(spark, data_dir), CFG.min_samples, CFG.holdout_seed)
 
 
+def _sessions_of(spark: SparkSession, data_dir: str, actions: DataFrame) -> DataFrame:
+    """Sessions of the users with new actions; only their models and scalers are needed."""
+    users = runtime.materialize(actions.select("user_id").distinct())
+    return sessions(spark, data_dir).join(users, "user_id", "left_semi")
+
+
 def encode_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fx.encode_actions(_actions(spark, data_dir), fx.standardize(sessions(spark, data_dir)))
+    actions = _actions(spark, data_dir)
+    return fx.encode_actions(actions, fx.standardize(_sessions_of(spark, data_dir, actions)))
 
 
 def profile_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +59,7 @@ def profile_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, data_dir: str, name: str) -> tuple[scoring.FittedModels, st.Detector, DataFrame]:
     det = _detector(spark, data_dir, name)
-    s = runtime.materialize(sessions(spark, data_dir))
+    s = sessions(spark, data_dir)
     eligible = runtime.materialize(fx.eligible_sessions(s, det.min_samples))
     return scoring.fit_detector(name, eligible, CFG), det, s
 
@@ -141,8 +148,9 @@ def score_history_ocsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_actions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    fm, det, _ = _fitted(spark, data_dir, name)
-    return scoring.score_actions(_actions(spark, data_dir), fm, det, CFG)
+    det, actions = _detector(spark, data_dir, name), _actions(spark, data_dir)
+    eligible = runtime.materialize(fx.eligible_sessions(_sessions_of(spark, data_dir, actions), det.min_samples))
+    return scoring.score_actions(actions, scoring.fit_detector(name, eligible, CFG), det, CFG)
 
 
 def score_actions_lof(spark: SparkSession, data_dir: str) -> DataFrame:

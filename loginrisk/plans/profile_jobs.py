@@ -17,7 +17,8 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profile(spark: SparkSession, data_dir: str, user: str = "svc-relay-01") -> DataFrame:
     """The profile of one user (the busiest shared account by default)."""
-    return profiles.user_profile(sessions(spark, data_dir), user)
+    wanted = spark.createDataFrame([(user,)], "user_id string")
+    return profiles.user_profile(sessions(spark, data_dir, users=wanted), user)
 
 
 def login_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,9 @@ def sample_flagged_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_user_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    prof = profiles.user_profiles(sessions(spark, data_dir))
-    return verdicts.flagged_user_details(_current(spark, data_dir), prof)
+    current = _current(spark, data_dir)
+    users = runtime.materialize(verdicts.sample_flagged_users(current).select("user_id").distinct())
+    return verdicts.flagged_user_details(current, profiles.user_profiles(sessions(spark, data_dir, users=users)))
 
 
 def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
