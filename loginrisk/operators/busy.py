@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .. import runtime
-
 PARTS = 1000
 
 
@@ -19,9 +17,7 @@ def join_users(rows: DataFrame, users: DataFrame, spread_by: str = "auth_id") ->
     repeated for each slice; no task receives more than a thousandth of all
     rows for one user. Everyone else has a single slice.
     """
-    users = runtime.materialize(users)
-    total = users.agg(F.sum("_n")).first()[0] or 1
-    share = F.col("_n") * PARTS / total
+    share = F.col("_n") * PARTS / users.agg(F.sum("_n")).scalar()
     busy = F.broadcast(users.filter(share > 1).select("user_id", F.ceil(share).alias("_slices")))
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(busy, "user_id", "left").withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices)).drop("_slices")

@@ -142,6 +142,35 @@ def _final(acc: F.Column, params: LofParams) -> F.Column:
     return F.greatest(-(acc["ls"] / F.col("k")) / lrd_q, F.lit(params.score_floor))
 
 
+def _category_scores(cat_model: DataFrame, queries: DataFrame, params: LofParams) -> DataFrame:
+    """Raw scores of distinct categorical queries; unseen categories score as the all-zero vector."""
+    keys = ["user_id", "feature"]
+    qc = queries.filter(F.col("feature").isin(*CATEGORICAL_FEATURES))
+    seen = cat_model.filter(F.col("cat").isNotNull()).select(
+        F.col("user_id").alias("_su"), F.col("feature").alias("_sf"), F.col("cat").alias("_seen"))
+    qc = qc.join(seen, (F.col("user_id") == F.col("_su")) & (F.col("feature") == F.col("_sf"))
+                 & (F.col("cat") == F.col("_seen")), "left").select(*keys, "cat", F.col("_seen").alias("key"))
+    selfp = cat_model.select(F.col("user_id").alias("_pu"), F.col("feature").alias("_pf"), F.col("cat").alias("_sc"),
+                             F.struct("cnt", "kdist", "lrd", "w").alias("_self"))
+    kk = cat_model.groupBy(*keys).agg(F.max("k").alias("k"))
+    top = _top(cat_model, ["w", "cat", "cnt", "kdist", "lrd"], params)
+    j = (qc.join(kk, keys).join(top, keys)
+         .join(selfp, (F.col("user_id") == F.col("_pu")) & (F.col("feature") == F.col("_pf"))
+               & F.col("key").eqNullSafe(F.col("_sc")), "left")
+         .select(*keys, "cat", "key", "top", "_self", "k"))
+    j = j.withColumn("_w", F.coalesce(F.col("_self.w"), F.lit(0.0)))
+    return j.select(*keys, F.lit(None).cast("double").alias("num"), "cat",
+                    _final(_knn(_cat_cands("top", "key", "_w", "_self", False)), params).alias("raw_score"))
+
+
+def point_scores(model: tuple[DataFrame, DataFrame], params: LofParams = LofParams()) -> DataFrame:
+    """Raw LOF score of each distinct training value. A number's neighbourhood lies beside it already."""
+    num_model, cat_model = model
+    numbers = num_model.select("user_id", "feature", "num", F.lit(None).cast("string").alias("cat"),
+                               _final(_knn(_num_cands("nbhd", "num", False)), params).alias("raw_score"))
+    return numbers.unionByName(_category_scores(cat_model, cat_model.select("user_id", "feature", "cat"), params))
+
+
 def lof_scores(model: tuple[DataFrame, DataFrame], queries: DataFrame,
                params: LofParams = LofParams()) -> DataFrame:
     """Raw LOF score of each distinct query (user_id, feature, num, cat).
@@ -168,21 +197,4 @@ def lof_scores(model: tuple[DataFrame, DataFrame], queries: DataFrame,
         _final(_knn(_num_cands("nbhd", "num", False)), params).alias("raw_score"))
     null_n = qn.filter(F.col("num").isNull()).join(nm.select(*keys).distinct(), keys, "left_semi").select(
         *keys, "num", F.lit(None).cast("string").alias("cat"), F.lit(None).cast("double").alias("raw_score"))
-
-    qc = q.filter(F.col("feature").isin(*CATEGORICAL_FEATURES))
-    seen = cat_model.filter(F.col("cat").isNotNull()).select(
-        F.col("user_id").alias("_su"), F.col("feature").alias("_sf"), F.col("cat").alias("_seen"))
-    qc = qc.join(seen, (F.col("user_id") == F.col("_su")) & (F.col("feature") == F.col("_sf"))
-                 & (F.col("cat") == F.col("_seen")), "left").select(*keys, "cat", F.col("_seen").alias("key"))
-    selfp = cat_model.select(F.col("user_id").alias("_pu"), F.col("feature").alias("_pf"), F.col("cat").alias("_sc"),
-                             F.struct("cnt", "kdist", "lrd", "w").alias("_self"))
-    kk = cat_model.groupBy(*keys).agg(F.max("k").alias("k"))
-    top = _top(cat_model, ["w", "cat", "cnt", "kdist", "lrd"], params)
-    j = (qc.join(kk, keys).join(top, keys)
-         .join(selfp, (F.col("user_id") == F.col("_pu")) & (F.col("feature") == F.col("_pf"))
-               & F.col("key").eqNullSafe(F.col("_sc")), "left")
-         .select(*keys, "cat", "key", "top", "_self", "k"))
-    j = j.withColumn("_w", F.coalesce(F.col("_self.w"), F.lit(0.0)))
-    scored_c = j.select(*keys, F.lit(None).cast("double").alias("num"), "cat",
-                        _final(_knn(_cat_cands("top", "key", "_w", "_self", False)), params).alias("raw_score"))
-    return scored_n.unionByName(null_n).unionByName(scored_c)
+    return scored_n.unionByName(null_n).unionByName(_category_scores(cat_model, q, params))

@@ -31,7 +31,7 @@ class FittedModels:
     def history_raw(self, cfg: config.DetectorConfig) -> DataFrame:
         """Raw score of each distinct training value."""
         if self.detector == "lof":
-            return lof.lof_scores(self.model, self.points, cfg.lof)
+            return lof.point_scores(self.model, cfg.lof)
         if self.detector == "iforest":
             return iforest.point_scores(self.model)
         return ocsvm.point_scores(self.model)

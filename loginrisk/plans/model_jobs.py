@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config, runtime
 from ..operators import features as fx
-from ..operators import iforest, lof, ocsvm, profiles, scoring
+from ..operators import profiles, scoring, trials
 from ..operators import settings as st
 from ..sources import tables
 from .inputs import sessions
@@ -179,3 +181,10 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def action_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each new action's device, location or hour is new for its user."""
     return profiles.action_novelty(_actions(spark, data_dir), sessions(spark, data_dir))
+
+
+def walk_forward_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detector on each month's sessions, with models fitted on the months before it."""
+    s = sessions(spark, data_dir)
+    detectors = st.detectors(tables.read_settings(spark, data_dir)).values()
+    return reduce(DataFrame.unionByName, (trials.walk_forward(s, detector, CFG) for detector in detectors))

@@ -5,9 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from loginrisk import runtime
 from loginrisk.config import LofParams
 from loginrisk.functions import forest, svm
-from loginrisk.operators import iforest, lof, ocsvm
+from loginrisk.operators import features as fx
+from loginrisk.operators import iforest, lof, ocsvm, scoring
+from loginrisk.plans.inputs import sessions
 
 from .helpers import numeric_points, scaler_rows
 
@@ -239,3 +242,10 @@ def test_svm_shares_weights_among_categories_of_equal_count():
     assert alpha.sum() == pytest.approx(0.1 * counts.sum())
     assert np.all(grad[alpha < counts - 1e-9] >= rho - 1e-6) and np.all(grad[alpha > 1e-9] <= rho + 1e-6)
     assert svm.decision(pts, alpha, rho, "rbf", 1 / len(counts)) == pytest.approx(grad - rho, abs=1e-9)
+
+
+def test_training_values_score_alike_from_their_own_neighbourhood(spark, sf001):
+    eligible = runtime.materialize(fx.eligible_sessions(sessions(spark, sf001)))
+    fitted = scoring.fit_detector("lof", eligible)
+    placed = lof.lof_scores(fitted.model, fitted.points)
+    assert sorted(map(str, lof.point_scores(fitted.model).collect())) == sorted(map(str, placed.collect()))
