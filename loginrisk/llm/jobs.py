@@ -20,7 +20,7 @@ from loginrisk.llm import (
     web_archives,
 )
 from loginrisk.llm.tokenizers import read_tokenizer
-from loginrisk.runtime import run_dir, write_table
+from loginrisk.runtime import run_dir, shared_dir, write_table
 
 TOKEN_LIMIT = 512
 TOXIC_SCORE = 0.3
@@ -40,10 +40,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str = "byte_b
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
-    """Size of every document in bytes and tokens, and whether it exceeds a model's window."""
+def document_token_counts(spark: SparkSession, data_dir: str, vocabulary: str = "byte_bpe_50k.json",
+                          cache_dir: str | None = None) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a model's window.
+
+    Counts are kept in ``cache_dir``, by default one folder beside the cluster's checkpoints that all runs share.
+    """
     counts = token_counts.count_tokens(read(spark, data_dir, "documents"), read_tokenizer(vocabulary),
-                                       run_dir(spark, "token-counts"))
+                                       cache_dir or f"{shared_dir(spark).rstrip('/')}/loginrisk/token-counts")
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

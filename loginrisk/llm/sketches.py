@@ -73,8 +73,9 @@ def with_next(docs: DataFrame, id_col: str, values: list[str]) -> DataFrame:
     starts = range_starts(docs, id_col)
     place = range_of(F.col(id_col), starts)
     home = docs.withColumn("_range", place).withColumn("_lent", F.lit(0))
-    lent = (docs.filter(F.col(id_col).isin(starts)).withColumn("_range", place - 1).withColumn("_lent", F.lit(1))
-            .withColumn("_range", F.when(F.col("_range") < 0, len(starts) - 1).otherwise(F.col("_range")))) if starts else home.limit(0)
+    # Rows before the first start, which have no id, follow the last row of all.
+    lent = (docs.filter(F.col(id_col).isin(starts) | F.col(id_col).isNull()).withColumn("_range", place - 1).withColumn("_lent", F.lit(1))
+            .withColumn("_range", F.when(F.col("_range") < 0, max(len(starts) - 1, 0)).otherwise(F.col("_range"))))
     order = Window.partitionBy("_range").orderBy("_lent", F.col(id_col).asc_nulls_first(), *values)
     return (home.union(lent).withColumn("next", F.lead(F.struct(*values)).over(order))
             .filter("_lent = 0").drop("_range", "_lent"))

@@ -37,8 +37,9 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str, id_
     keyed = docs.select(F.col(id_col), text.alias("_text")).withColumn("content", F.sha2("_text", 256))
 
     def stored() -> DataFrame:
+        """The counts that the documents ask for."""
         return (spark.read.schema(CACHE_SCHEMA).parquet(cache_path).filter(F.col("tokenizer") == tokenizer.version)
-                .groupBy("content").agg(F.max("n_tokens").alias("n_tokens")))
+                .join(keyed.select("content"), "content", "left_semi").groupBy("content").agg(F.max("n_tokens").alias("n_tokens")))
 
     misses = keyed.select("content", "_text")
     if _exists(spark, cache_path):

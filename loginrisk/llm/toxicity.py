@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from loginrisk.llm.texts import map_texts, strings
 
-#: At most so many labelled documents, chosen by a hash of their ids, and so many kinds of evidence make a model.
+#: At most so many labelled documents, chosen by a hash of their ids, make a model.
 TRAINING_DOCS = 20_000
-MAX_EVIDENCE = 20_000
 #: Evidence must stand in this many documents, and this clearly more often in toxic ones (chi-squared).
 MIN_DOCS, MIN_CHI2 = 3, 15.0
 STEM_LETTERS = (4, 5, 6)
@@ -124,7 +123,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ranked = (map_texts(sample, text_col, "evidence string, bad bigint, good bigint", count)
               .groupBy("evidence").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
               .filter((a + b >= MIN_DOCS) & (a * good > b * bad)).withColumn("chi2", chi2)
-              .filter(F.col("chi2") >= MIN_CHI2).orderBy(F.desc("chi2"), "evidence").limit(MAX_EVIDENCE))
+              .filter(F.col("chi2") >= MIN_CHI2).orderBy(F.desc("chi2"), "evidence"))
     index = {row["evidence"]: i for i, row in enumerate(ranked.select("evidence").collect())}
 
     def bag(batch: pa.RecordBatch) -> list:

@@ -53,6 +53,11 @@ def _revisits(pages: DataFrame, id_col: str, at_least: int) -> DataFrame:
         F.col(id_col).alias("_id"), F.col("digest").alias("_digest"), "refers_to").distinct()
 
 
+def _one_line(address: Column) -> Column:
+    """An address without line ends, which would end its header line."""
+    return F.replace(F.replace(address, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
+
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    html_col: str = "html", revisit_bytes: int = REVISIT_BYTES) -> None:
     """Write one record per page, with its continuations, to WARC files in the new folder ``path``.
@@ -85,7 +90,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
             "WARC-Type": kind,
             "WARC-Record-ID": F.when(first, F.col("origin")).otherwise(F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))),
             "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-            "WARC-Target-URI": F.when(first, F.col("url")),
+            "WARC-Target-URI": F.when(first, _one_line(F.col("url"))),
             "WARC-Page": F.when(first, F.col("name")),
             "WARC-Payload-Digest": F.when(first, F.concat(F.lit("sha1:"), F.col("digest"))),
             "WARC-Refers-To": F.when(first, refers),
@@ -108,7 +113,8 @@ def _records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         lines = content[at:end].decode("utf-8", "replace").split(_END)
         if not lines[0].startswith("WARC/"):
             raise ValueError(f"no record begins at byte {at}")
-        fields = dict(line.split(": ", 1) for line in lines[1:])
+        # Lines without a colon, such as folded ones, tell nothing that is read here.
+        fields = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)
         at = end + 4 + int(fields["Content-Length"])
         yield fields, content[end + 4:at]
         at += 4

@@ -30,7 +30,7 @@ def test_vectors_link_like_brute_force(spark, monkeypatch):
 
 def test_archives_give_back_every_page(spark):
     long, odd = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 8000, "x" * 1000
-    rows = [(1, "http://a.example/", odd), (2, None, odd), (3, "u", None), (4, "u", ""), (5, "u", long), (6, "u", "short"),
+    rows = [(1, "http://a.example/\r\nX\n\r\n\r\n", odd), (2, None, odd), (3, "u", None), (4, "u", ""), (5, "u", long), (6, "u", "short"),
             (7, "u", "short"), (8, "u", long), (None, "u", odd), (9, "u", "x" * 999)]
     path = run_dir(spark, "test-archives")
     web_archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)

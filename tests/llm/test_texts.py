@@ -99,6 +99,13 @@ def test_fingerprints_follow_their_definition(docs):
     assert component[9] == 4 and component[1] == component[7] == 0
 
 
+@pytest.mark.parametrize("ids", [[3, 1, 2], [3, None, 1], [None, None], [5], []])
+def test_rows_without_an_id_stand_before_all_others(spark, ids):
+    rows = sorted(((i, f"t{n}") for n, i in enumerate(ids)), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    found = sketches.with_next(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "doc_id", ["text"]).collect()
+    assert {r.text: r.next.text for r in found} == {text: rows[(n + 1) % len(rows)][1] for n, (_, text) in enumerate(rows)}
+
+
 def test_sketches_estimate_and_wrap_around(docs):
     words = sketches.word_hashes(F.col("text"))
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
