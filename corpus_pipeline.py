@@ -14,17 +14,21 @@ from loginrisk.llm import jobs, personal_data, simhash
 from loginrisk.runtime import run_dir, write_table
 
 
+#: Numbers the rows of a stage, since a ``doc_id`` can be null or repeated.
+KEY = "_corpus_pipeline_row"
+
+
 def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_key`` each, since a ``doc_id`` can be null or repeated; written, so that keys stay."""
-    return write_table(docs.withColumn("row_key", F.monotonically_increasing_id()), run_dir(spark, "keyed-documents"))
+    """The documents with a ``KEY`` each; written, so that keys stay."""
+    return write_table(docs.withColumn(KEY, F.monotonically_increasing_id()), run_dir(spark, "keyed-documents"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the toxicity model rejects, each judged by its own text."""
+    """Leave out documents that the toxicity model rejects, each judged by its own text; a null text counts as empty."""
     keyed = _keyed(spark, docs)
-    scores = jobs.scored_documents(spark, keyed, sf_dir, "row_key")
-    toxic = write_table(scores.filter(F.col("score") >= jobs.TOXIC_SCORE).select("row_key"), run_dir(spark, "toxic-documents"))
-    return keyed.join(toxic, "row_key", "left_anti").select(docs.columns)
+    scores = jobs.scored_documents(spark, keyed, sf_dir, KEY)
+    toxic = write_table(scores.filter(F.col("score") >= jobs.TOXIC_SCORE).select(KEY), run_dir(spark, "toxic-documents"))
+    return keyed.join(toxic, KEY, "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,24 +37,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Of repeated rows, one stays.
     """
     keyed = _keyed(spark, docs)
-    groups = write_table(simhash.near_duplicates(keyed, "row_key").select("row_key", "component_id"), run_dir(spark, "near-groups"))
+    groups = write_table(simhash.near_duplicates(keyed, KEY).select(KEY, "component_id"), run_dir(spark, "near-groups"))
     shared = write_table(groups.groupBy("component_id").count().filter("count > 1").select("component_id"),
                          run_dir(spark, "shared-groups"))
-    members = write_table(groups.join(shared, "component_id").join(keyed.select("row_key", "doc_id"), "row_key"),
+    members = write_table(groups.join(shared, "component_id").join(keyed.select(KEY, "doc_id"), KEY),
                           run_dir(spark, "group-members"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = members.groupBy("component_id").agg(first.alias("row_key"))
-    copies = write_table(members.join(kept, "row_key", "left_anti").select("row_key"), run_dir(spark, "near-copies"))
-    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))[KEY]
+    kept = members.groupBy("component_id").agg(first.alias(KEY))
+    copies = write_table(members.join(kept, KEY, "left_anti").select(KEY), run_dir(spark, "near-copies"))
+    return keyed.join(copies, KEY, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
-    return personal_data.redact(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Replace personal data in the texts by its kind; null texts stay null, and ``n_chars`` is kept true if it is there."""
+    clean = personal_data.redact(docs)
+    return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into training sequences."""
+    """Cut the documents' tokens into training sequences; null and empty texts are one token each, the end of a document."""
     return jobs.packed_pieces(docs)
 
 
