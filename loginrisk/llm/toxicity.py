@@ -123,8 +123,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ranked = (map_texts(sample, text_col, "evidence string, bad bigint, good bigint", count)
               .groupBy("evidence").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
               .filter((a + b >= MIN_DOCS) & (a * good > b * bad)).withColumn("chi2", chi2)
-              .filter(F.col("chi2") >= MIN_CHI2).orderBy(F.desc("chi2"), "evidence"))
-    index = {row["evidence"]: i for i, row in enumerate(ranked.select("evidence").collect())}
+              .filter(F.col("chi2") >= MIN_CHI2).select("evidence", "chi2"))
+    index = {row["evidence"]: i for i, row in enumerate(sorted(ranked.collect(), key=lambda row: (-row["chi2"], row["evidence"])))}
 
     def bag(batch: pa.RecordBatch) -> list:
         bags = [[sorted({index[e] for word in _words(s) for e in _evidence(word) if e in index})
@@ -145,7 +145,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     ``score``. A null or empty text gets the score of one without evidence.
     """
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
-    weights = docs.sparkSession.sparkContext.broadcast(model)  # at most MAX_EVIDENCE weights
+    weights = docs.sparkSession.sparkContext.broadcast(model)  # words of at most TRAINING_DOCS documents
 
     def run(batch: pa.RecordBatch) -> list:
         score_text = weights.value.scorer()
