@@ -8,7 +8,7 @@ distinct values only (at most one row per user and value).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import ordering
@@ -226,3 +226,57 @@ def action_novelty(actions: DataFrame, sessions: DataFrame) -> DataFrame:
                     new("phone_versions", "_seend").alias("new_device"),
                     new("location_or_ip", "_seenl").alias("new_location"),
                     new("hour_of_timestamp", "_seenh").alias("new_hour"))
+
+
+def profile_at_login(sessions: DataFrame) -> DataFrame:
+    """Every session with its user's profile as it was known when the login began.
+
+    A session is known once it has begun and finished, to the millisecond;
+    one without a duration never is. Each brings its figures to the user's
+    timeline at that moment, and running sums carry them to later logins. A
+    value of ``phone_versions`` or ``location_or_ip`` is new until the first
+    known session with it; a null is never new.
+    """
+    ms = F.round(F.col("session_duration") * 1000).cast("long")
+    s = known_users(sessions).select("auth_id", "user_id", "ts", "phone_versions", "location_or_ip", "hour_of_timestamp", "is_denied",
+                                     "ios_sum", "android_sum", ms.alias("ms"))
+    known = s.filter("ms IS NOT NULL").withColumn("ts", F.greatest("ts", F.timestamp_add("MILLISECOND", F.col("ms"), F.col("ts"))))
+    hour, length = F.col("hour_of_timestamp").cast("long"), F.col("ms").cast("decimal(19,0)")
+    figures = {"known_sessions": F.lit(1).cast("long"), "_hours": hour, "_hours2": hour * hour, "_ms": F.col("ms"),
+               "_ms2": (length * length).cast("decimal(28,0)"), "_denied": F.col("is_denied").cast("long"),
+               "total_ios_actions": F.col("ios_sum").cast("long"), "total_android_actions": F.col("android_sum").cast("long"),
+               "device_changes": F.lit(0).cast("long")}
+    login = s.select("auth_id", "user_id", "ts", "phone_versions", "location_or_ip", F.lit(False).alias("_known"))
+    steps = known.select("user_id", "ts", F.lit(True).alias("_known"), *(f.alias(n) for n, f in figures.items()))
+    first = {c: known.filter(F.col(c).isNotNull()).groupBy("user_id", c).agg(F.min("ts").alias("ts")).withColumn("_known", F.lit(True))
+             for c in ("phone_versions", "location_or_ip")}
+    devices = first["phone_versions"].select("user_id", "ts", "_known", F.lit(1).cast("long").alias("device_changes"))
+    # Logins come before what becomes known at the same moment.
+    rows = ordering.running_sums(
+        login.unionByName(steps, allowMissingColumns=True).unionByName(devices, allowMissingColumns=True), ["user_id"], ["ts", "_known"],
+        {n: F.coalesce(n, F.lit(0)) for n in figures}, ordering.hour_bucket("ts")).filter("NOT _known")
+    for col, name in (("phone_versions", "new_device"), ("location_or_ip", "new_location")):
+        value = F.coalesce(col, F.lit(""))
+        seen = ordering.running_sums(rows.unionByName(first[col], allowMissingColumns=True).withColumn("_value", value), ["user_id", "_value"],
+                                     ["ts", "_known"], {"_seen": F.col("_known").cast("int")}, ordering.hour_bucket("ts"))
+        rows = seen.filter("NOT _known").withColumn(name, F.col(col).isNotNull() & (F.col("_seen") == 0)).drop("_value", "_seen")
+    n = F.nullif("known_sessions", F.lit(0))
+    return rows.select(
+        "auth_id", "user_id", "ts", "known_sessions", (F.col("_hours") / n).alias("average_login_hour"),
+        _spread(n, F.col("_hours"), F.col("_hours2")).alias("login_hour_std_dev"), "device_changes", (F.col("_denied") / n).alias("denial_rate"),
+        (F.col("_ms") / n / 1000).alias("average_session_duration"),
+        (_spread(n, F.col("_ms"), F.col("_ms2")) / 1000).alias("session_duration_std_dev"),
+        "total_ios_actions", "total_android_actions", "new_device", "new_location")
+
+
+def _spread(n: Column, total: Column, squares: Column) -> Column:
+    """Sample standard deviation of ``n`` whole numbers from their sum and the sum of their squares; null below two.
+
+    Squares are taken around the whole part of the mean, in whole numbers, so
+    large values that lie close together lose no digits.
+    """
+    total, squares = total.cast("decimal(19,0)"), squares.cast("decimal(38,0)")
+    middle = F.floor(total.cast("double") / n).cast("decimal(19,0)")
+    rest = (total - middle * n).cast("double")
+    around = (squares - (middle * (total * 2 - middle * n)).cast("decimal(38,0)")).cast("double")
+    return F.when(n > 1, F.sqrt(F.greatest(around - rest * rest / n, F.lit(0.0)) / (n - 1)))

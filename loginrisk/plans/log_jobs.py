@@ -65,3 +65,8 @@ def approvals_after_denials(spark: SparkSession, data_dir: str) -> DataFrame:
 def denial_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most users denied within one hour at each network address."""
     return attacks.denial_bursts(sessions(spark, data_dir))
+
+
+def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Denied logins grouped into campaigns that move between accounts and addresses."""
+    return attacks.attack_campaigns(logs.build_sessions(tables.read_auth_log(spark, data_dir)))

@@ -55,3 +55,8 @@ def approval_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.device_distribution(sessions(spark, data_dir))
+
+
+def profile_at_login(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each past login with its user's profile as known when it began, to fit or test models without looking ahead."""
+    return profiles.profile_at_login(sessions(spark, data_dir))

@@ -8,9 +8,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loginrisk.functions.partition import cluster_edges, cluster_figures
-from loginrisk.operators import attacks, catalog, clusters, comparison, logs, verdicts
+from loginrisk.operators import attacks, catalog, clusters, comparison, logs, profiles, verdicts
 from loginrisk.plans.log_jobs import imported_log
 from loginrisk.sources import tables
 
@@ -62,6 +63,58 @@ def test_denial_bursts(spark, sessions):
         assert found == _bursts(denied)
 
 
+def _campaigns(rows):
+    """Grow each campaign session by session from all pairs that share a user or an address within an hour."""
+    def address(r):
+        place = (r.location_or_ip or "").rstrip(")").split("(")[-1].removeprefix("ip: ")
+        return place if place.count(".") == 3 else None
+
+    left, out = {r.auth_id: r for r in rows}, set()
+    while left:
+        group, todo = [], [left.pop(min(left))]
+        while todo:
+            r = todo.pop()
+            group.append(r)
+            near = [o for o in left.values() if abs(o.ts - r.ts) < HOUR and (
+                o.user_id == r.user_id is not None or address(o) == address(r) is not None)]
+            todo += [left.pop(o.auth_id) for o in near]
+        out.add((min(r.auth_id for r in group), min(r.ts for r in group), max(r.ts for r in group), len(group),
+                 len({r.user_id for r in group} - {None}), len({address(r) for r in group} - {None})))
+    return out
+
+
+def test_attack_campaigns(spark, sessions):
+    start = datetime(2024, 3, 1, 9, 50)
+    # Made up for the test: a chain that moves over users and addresses, gaps of exactly an hour, and rows that link with nothing.
+    made = [("s1", "a", 0, "ip: 10.0.0.1"), ("s2", "b", 59, "Town, X (10.0.0.1)"), ("s0", "b", 118, None), ("s3", "b", 178, "ip: null"),
+            ("s4", None, 5, None), ("s5", None, 5, None), ("s6", None, 100, "ip: 10.0.0.2"), ("s7", "c", 101, "ip: 10.0.0.2"),
+            ("s8", "c", 160, "ip: 10.0.0.3"), ("s9", "d", 219, "ip: 10.0.0.3"), ("t0", "", 0, "ip: 10.0.0.9"), ("t1", "", 59, "ip: null")]
+    schema = "auth_id string, user_id string, ts timestamp_ntz, location_or_ip string, is_denied boolean"
+    small = spark.createDataFrame([(i, u, start + timedelta(minutes=m), place, True) for i, u, m, place in made], schema)
+    for table in (small, small.limit(0), sessions):
+        found = [tuple(r) for r in attacks.attack_campaigns(table).collect()]
+        assert len(found) == len(set(found)) and set(found) == _campaigns(table.filter("is_denied").collect())
+
+
+def test_profile_at_login_looks_only_back(spark, sessions):
+    start = datetime(2024, 3, 1, 9, 0)
+    # Made up for the test: sessions still open, begun together, ending just then, finished before they began, and without a user.
+    made = [("s1", "a", 0, 60.0, "P1", "x"), ("s2", "a", 1, 7200.0, "P2", None), ("s3", "a", 1, 0.0, None, "y"), ("s4", "a", 2, -30.0, "P2", "y"),
+            ("s5", "a", 121, 1.5, "P2", "x"), ("s6", "a", 122, 1.0, "", ""), ("s7", "b", 5, 1.0, "P1", "x"), ("s8", None, 6, 1.0, "P1", "x")]
+    small = spark.createDataFrame(
+        [(i, u, start + timedelta(minutes=m), d, p, where, 9, i == "s1", 1, 0) for i, u, m, d, p, where in made],
+        "auth_id string, user_id string, ts timestamp_ntz, session_duration double, phone_versions string, location_or_ip string, "
+        "hour_of_timestamp int, is_denied boolean, ios_sum int, android_sum int")
+    found = {r.auth_id: (r.known_sessions, r.device_changes, r.denial_rate, r.new_device, r.new_location)
+             for r in profiles.profile_at_login(small).collect()}
+    assert found == {"s1": (0, 0, None, True, True), "s2": (0, 0, None, True, False), "s3": (0, 0, None, False, True),
+                     "s4": (2, 1, 0.5, True, False), "s5": (3, 2, 1 / 3, False, False), "s6": (5, 2, 0.2, True, True),
+                     "s7": (0, 0, None, True, True)}
+    middle = sessions.agg(F.percentile_approx(F.col("ts").cast("timestamp"), 0.5).cast("timestamp_ntz")).first()[0]
+    early = profiles.profile_at_login(sessions.filter(F.col("ts") <= middle)).collect()
+    assert set(early) == set(profiles.profile_at_login(sessions).filter(F.col("ts") <= middle).collect())
+
+
 def test_tune_thresholds(spark, sf001):
     settings = tables.read_settings(spark, sf001)
     current = verdicts.current_verdicts(tables.read_past_verdicts(spark, sf001))
