@@ -9,6 +9,7 @@ from ..operators import stored_models
 from ..sources import tables
 from ..streaming import actions as act_stream
 from ..streaming import sessions as ses_stream
+from ..streaming.models import ModelsByUser
 from .stored_model_jobs import store
 
 
@@ -42,9 +43,11 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of arriving actions from the stored models of every detector."""
     root = runtime.run_dir(spark, "score_stream")
     models, parameters, points, settings = store(spark, data_dir)
-    models = runtime.materialize(models)
+    by_user = ModelsByUser(f"{root}/models", models, parameters, points)
 
     def judge(actions: DataFrame) -> DataFrame:
+        actions = runtime.materialize(actions)
+        models, parameters, points = by_user.of(actions)
         judged = stored_models.judge(stored_models.with_models(actions, models, settings), ["action_id"], parameters, points, settings)
         return judged.select("action_id", "received_at", "detector", "user_id", "store_id", "score", "prediction")
 

@@ -8,10 +8,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from loginrisk.operators import features as fx
-from loginrisk.operators import logs
+from loginrisk.operators import logs, stored_models
+from loginrisk.plans import stored_model_jobs, stream_jobs
 from loginrisk.sources import tables
 from loginrisk.streaming import actions as act_stream
 from loginrisk.streaming import sessions as ses_stream
+from loginrisk.streaming.models import ModelsByUser
 
 from .compare import _norm
 from .helpers import log_frame
@@ -70,3 +72,26 @@ def test_pending_dedup_stream_keeps_earliest(spark, sf001):
     assert rows(got) == rows(fx.pending_actions(pending))
     assert got.count() == pending.select("action_id").distinct().count()
     assert os.path.isdir(os.path.join(root, "checkpoint"))
+
+
+def test_score_stream_equals_batch(spark, sf001):
+    assert rows(stream_jobs.score_stream(spark, sf001)) == rows(stored_model_jobs.stored_model_scores(spark, sf001))
+
+
+def test_few_logins_read_few_models(spark, sf001, tmp_path, capsys):
+    models, parameters, points, settings = stored_model_jobs.store(spark, sf001)
+    by_user = ModelsByUser(str(tmp_path / "models"), models, parameters, points, folder_points=200)
+    actions = fx.pending_actions(tables.read_pending(spark, sf001))
+    user = models.join(actions, "user_id").agg(F.min("user_id")).first()[0]
+    assert by_user.folders > 3
+    for logins in (actions.filter(F.col("user_id") == user), actions.limit(0)):
+        near = by_user.of(logins)
+        near[2].explain()
+        assert "PartitionFilters: []" not in capsys.readouterr().out
+        assert near[2].count() < points.count() / 2
+
+        def judged(tables_, logins=logins):
+            return rows(stored_models.judge(stored_models.with_models(logins, tables_[0], settings), ["action_id"], *tables_[1:], settings)
+                        .select("action_id", "detector", "store_id", "score", "prediction"))
+
+        assert judged(near) == judged((models, parameters, points))
