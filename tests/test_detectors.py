@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import datetime, timedelta
+from hashlib import md5
+
 import numpy as np
 import pytest
 
@@ -10,6 +14,7 @@ from loginrisk.config import LofParams
 from loginrisk.functions import forest, svm
 from loginrisk.operators import features as fx
 from loginrisk.operators import iforest, lof, ocsvm, scoring
+from loginrisk.operators.settings import default_detector
 from loginrisk.plans.inputs import sessions
 
 from .helpers import numeric_points, scaler_rows
@@ -249,3 +254,28 @@ def test_training_values_score_alike_from_their_own_neighbourhood(spark, sf001):
     fitted = scoring.fit_detector("lof", eligible)
     placed = lof.lof_scores(fitted.model, fitted.points)
     assert sorted(map(str, lof.point_scores(fitted.model).collect())) == sorted(map(str, placed.collect()))
+
+
+def test_holdout_sessions_are_judged_apart_or_with_the_rest(spark):
+    # Made up for the test: one user's sessions are all alike but for a long one at night, which is among those held out.
+    ids = [f"s{i}" for i in range(12)]
+    held = sorted(ids, key=lambda i: md5(f"42:{i}".encode()).hexdigest())[:3]
+    start = datetime(2024, 3, 1, 9)
+    made = [(i, "a", start + timedelta(days=d), 3 if i == held[0] else 9, 500.0 if i == held[0] else 5.0) for d, i in enumerate(ids)]
+    table = spark.createDataFrame(
+        [(*row, 0, 1, False, True, "ip: 10.0.0.1", "iOS", "P1") for row in [*made, ("t0", "b", start, 9, 5.0)]],
+        "auth_id string, user_id string, ts timestamp_ntz, hour_of_timestamp int, session_duration double, android_sum int, ios_sum int, "
+        "is_denied boolean, is_approved boolean, location_or_ip string, phone_type string, phone_versions string")
+    det = default_detector("lof")
+    apart = {r.auth_id: r for r in scoring.holdout_evaluation(table, det, exclude_holdout=True).collect()}
+    alike = -sum(det.weights.values())
+    far = alike - 5 * (det.weights["hour_of_timestamp"] + det.weights["session_duration"])
+    assert {i: r.score for i, r in apart.items()} == pytest.approx({i: far if i == held[0] else alike for i in held})
+    together = {r.auth_id: r for r in scoring.holdout_evaluation(table, det).collect()}
+    history = {r.auth_id: (r.score, r.prediction) for r in scoring.score_history(table, det).collect()}
+    assert {i: (r.score, r.prediction) for i, r in together.items()} == {i: history[i] for i in held}
+    for found in (apart, together):
+        verdicts = Counter(r.prediction for r in found.values())
+        for r in found.values():
+            assert (r.holdout_rows, r.valid, r.need_second_check, r.invalid, r.error) == (
+                3, *(verdicts[v] for v in ("valid", "need_second_check", "invalid", "error")))
