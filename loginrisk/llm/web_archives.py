@@ -102,7 +102,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         }), part)
 
     (parts.select(F.explode(F.transform("parts", record)).alias("value")).write
-     .option("lineSep", _END + _END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("lineSep", _END + _END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def _records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
