@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from loginrisk.functions import groups
-from loginrisk.operators import ocsvm
+from loginrisk.operators import iforest, ocsvm
 
 
 def test_groups_may_span_batches():
@@ -27,7 +27,7 @@ def test_many_small_groups_are_fitted_in_one_batch():
                "n": [4] * size * users, "end": pa.nulls(size * users, pa.int64()), "mean": [3.25] * size * users,
                "scale": [3.3] * size * users, "p": pa.nulls(size * users, pa.float64())}
     schema = pa.schema([("user_id", pa.string()), ("row_type", pa.string()), ("num", pa.float64()), ("raw_score", pa.float64())])
-    for module, params in ((ocsvm, ocsvm.SvmParams()),):
+    for module, params in ((ocsvm, ocsvm.SvmParams()), (iforest, iforest.ForestParams())):
         batches = list(groups.fitted_groups(module._fitter(params), ["user_id", "feature"], schema)(iter([pa.record_batch(columns)])))
         rows = batches[0].to_pylist()
         assert len(batches) == 1 and len(rows) == users * (size + 1)
