@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loginrisk.operators import features as fx
 from loginrisk.operators import ordering
 from loginrisk.operators.busy import join_users
 
@@ -38,3 +39,18 @@ def test_texts_with_a_common_prefix_are_ranked_in_many_buckets(spark):
     assert 5 < bucketed.filter("user_id = 'u'").select("_vb").distinct().count() < 60
     ranked = ordering.positions(bucketed, ["user_id"], ["text"], F.col("_vb")).filter("user_id = 'u'").collect()
     assert all(r.position == int(r.text[-5:]) + 1 for r in ranked)
+
+
+def test_busy_account_is_encoded_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fx, "SLICE_ACTIONS", 10)
+    actions = spark.range(400).selectExpr(
+        "id AS action_id", "'busy' AS user_id", "1 AS hour_of_timestamp", "concat('p', id % 5) AS phone_versions", "1 AS ios_sum",
+        "0 AS android_sum", "0 AS is_denied", "2.0D AS session_duration", "'x' AS location_or_ip")
+    scalers = spark.range(5).selectExpr("'busy' AS user_id", "'phone_versions' AS feature", "concat('p', id) AS category",
+                                        "0.2D AS mean", "0.4D AS scale")
+    encoded = fx.encode_actions(actions, scalers)
+    rows = encoded.collect()
+    assert len({(r["action_id"], r["category"]) for r in rows}) == len(rows) == 2000
+    assert all(r["z"] == pytest.approx(2.0 if r["category"] == f"p{r['action_id'] % 5}" else -0.5) for r in rows)
+    tasks = encoded.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 1000
