@@ -13,9 +13,12 @@ from ..streaming.models import ModelsByUser
 from .stored_model_jobs import store
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The table as a stream, whether it is a folder of part files or a single file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def _stream(spark: SparkSession, data_dir: str, name: str, schema, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """The table as a stream, whether it is a folder of part files or a single file.
+
+    Batches are bounded by size, so many small files don't make many batches, each with jobs of its own.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     path = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
         return reader.parquet(tables.table_path(data_dir, name))

@@ -48,6 +48,16 @@ def test_session_stream_equals_batch(spark, sf001):
     assert rows(ses_stream.current_sessions(spark, root)) == rows(got)
 
 
+def test_small_files_share_a_batch(spark, tmp_path):
+    t0, t1 = "Mar 5, 2024 @ 09:59:58.000", "Mar 5, 2024 @ 10:00:03.500"
+    lines = log_frame(spark, [(t0, "start auth A1", "u1"), (t1, "finish auth A1 approved", None), (t0, "start auth A2", "u2")])
+    lines.repartition(3).write.parquet(str(tmp_path / "auth_log_lines.parquet"))
+    root = str(tmp_path / "out")
+    ses_stream.start(stream_jobs._stream(spark, str(tmp_path), "auth_log_lines", tables.AUTH_LOG_SCHEMA), root).awaitTermination()
+    assert [r["auth_id"] for r in ses_stream.current_sessions(spark, root).collect()] == ["A1"]
+    assert len(os.listdir(os.path.join(root, "checkpoint", "commits"))) <= 2  # one batch and its checksum
+
+
 def test_late_third_line_removes_session(spark):
     src = tempfile.mkdtemp(prefix="stream-src-")
     root = tempfile.mkdtemp(prefix="stream-out-")
