@@ -8,6 +8,7 @@ from hashlib import md5
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loginrisk import runtime
 from loginrisk.config import LofParams
@@ -279,3 +280,40 @@ def test_holdout_sessions_are_judged_apart_or_with_the_rest(spark):
         for r in found.values():
             assert (r.holdout_rows, r.valid, r.need_second_check, r.invalid, r.error) == (
                 3, *(verdicts[v] for v in ("valid", "need_second_check", "invalid", "error")))
+
+
+def test_svm_scores_many_values_of_a_busy_account(spark):
+    """30,000 values and as many support vectors: comparing each with each would take minutes."""
+    size = 30_000
+    vectors = spark.range(size).select(F.struct(
+        (F.col("id") / 1000).alias("z"), F.lit(None).cast("string").alias("cat"), F.lit(None).cast("double").alias("u"),
+        F.lit(None).cast("double").alias("v"), F.lit(0.5).alias("alpha"), (F.col("id") / 100 + 7).alias("num"),
+        F.lit(1).cast("long").alias("cnt")).alias("s")).agg(F.collect_list("s").alias("sv"))
+    model = vectors.select(F.lit("model").alias("row_type"), F.lit("busy").alias("user_id"), F.lit("session_duration").alias("feature"),
+                           "sv", F.lit(0.0).alias("s_const"), F.lit(2.0).alias("gamma"), F.lit(3.0).alias("rho"),
+                           F.lit(7.0).alias("mean"), F.lit(10.0).alias("scale"))
+    asked = spark.range(size).select(F.lit("busy").alias("user_id"), F.lit("session_duration").alias("feature"),
+                                     (F.col("id") / 90).alias("num"), F.lit(None).cast("string").alias("cat"))
+    nobody = asked.limit(3).withColumn("user_id", F.lit("nobody"))
+    missing = asked.limit(1).withColumn("num", F.lit(None).cast("double"))
+    rows = ocsvm.ocsvm_scores(model, asked.union(nobody).union(missing), scaler_rows(spark, [])).collect()
+    got = {r["num"]: r["raw_score"] for r in rows}
+    assert {r["user_id"] for r in rows} == {"busy"} and len(got) == size + 1 and got.pop(None) is None
+    z = np.arange(size) / 1000
+    for num in list(got)[::3000]:
+        assert got[num] == pytest.approx(0.5 * np.exp(-2.0 * ((num - 7) / 10 - z) ** 2).sum() - 3.0, abs=1e-8)
+
+
+def test_svm_scores_categories_like_training_values(spark):
+    counts = {"a": 40, "b": 9, "c": 1, None: 2}
+    n = sum(counts.values())
+    pts = spark.createDataFrame([("u", "location_or_ip", None, cat, count, n) for cat, count in counts.items()],
+                                "user_id string, feature string, num double, cat string, cnt long, n long")
+    shares = {cat: count / n for cat, count in counts.items() if cat}
+    sc = scaler_rows(spark, [("u", "location_or_ip", cat, n, p, (p * (1 - p)) ** 0.5) for cat, p in shares.items()])
+    model = ocsvm.ocsvm_fit(pts, sc).cache()
+    trained = {r["cat"]: r["raw_score"] for r in ocsvm.point_scores(model).collect()}
+    asked = pts.select("user_id", "feature", "num", "cat").union(pts.limit(1).select("user_id", "feature", "num", F.lit("new")))
+    got = {r["cat"]: r["raw_score"] for r in ocsvm.ocsvm_scores(model, asked, sc).collect()}
+    assert got.pop("new") == pytest.approx(trained[None], abs=1e-12)
+    assert got == pytest.approx(trained, abs=1e-12)
