@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loginrisk.operators import features as fx
 from loginrisk.operators import lof, logs, scoring
+from loginrisk.operators import settings as st
 from loginrisk.sources import tables
 
 from .test_streaming import rows
@@ -38,9 +39,19 @@ def test_lof_runs_without_python_workers(spark, sf001):
         assert "Python" not in plan
 
 
-def test_history_equals_action_scoring(spark, sf001):
-    from loginrisk.operators import settings as st
+def test_totals_are_plain_sums(spark, sf001):
+    """Lists of a login's scores would be sorted twice and added up outside generated code."""
+    det = st.detectors(tables.read_settings(spark, sf001))["lof"]
+    scored = spark.createDataFrame([("a", "is_denied", -1.0), ("a", "ios_sum", -2.0), ("b", "is_denied", -1.0), ("b", "ios_sum", None)],
+                                   "auth_id string, feature string, raw_score double")
+    totals = scoring.weighted_scores(scored, det, ["auth_id"])
+    plan = _plan(totals)
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    total = round(-2.0 * det.weights["ios_sum"] - det.weights["is_denied"], 9)
+    assert {r["auth_id"]: r["score"] for r in totals.collect()} == {"a": total, "b": None}
+
 
+def test_history_equals_action_scoring(spark, sf001):
     s = logs.build_sessions(tables.read_auth_log(spark, sf001))
     dets = st.detectors(tables.read_settings(spark, sf001))
     for name in ("lof", "iforest", "ocsvm"):
