@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from loginrisk import runtime
 from loginrisk.operators import features as fx
 from loginrisk.operators import lof, logs, scoring
 from loginrisk.operators import settings as st
@@ -51,6 +52,13 @@ def test_totals_are_plain_sums(spark, sf001):
     assert {r["auth_id"]: r["score"] for r in totals.collect()} == {"a": total, "b": None}
 
 
+def test_detectors_share_their_inputs(spark, sf001):
+    s = runtime.materialize(logs.build_sessions(tables.read_auth_log(spark, sf001)))
+    lof_models, svms = scoring.fit_detectors(s, [st.default_detector("lof"), st.default_detector("ocsvm")]).values()
+    assert lof_models.points is svms.points and lof_models.scalers is svms.scalers
+    assert (lof_models.detector, svms.detector) == ("lof", "ocsvm")
+
+
 def test_history_equals_action_scoring(spark, sf001):
     s = logs.build_sessions(tables.read_auth_log(spark, sf001))
     dets = st.detectors(tables.read_settings(spark, sf001))
