@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from loginrisk.functions import groups
+from loginrisk.functions import groups, svm
 from loginrisk.operators import iforest, ocsvm
 
 
@@ -33,3 +34,21 @@ def test_many_small_groups_are_fitted_in_one_batch():
         assert len(batches) == 1 and len(rows) == users * (size + 1)
         assert sum(r["row_type"] == "model" for r in rows) == users
         assert all(r["raw_score"] is not None for r in rows if r["row_type"] == "point")
+
+
+def test_svms_solved_in_step_are_those_solved_alone():
+    rng = np.random.default_rng(4)
+    sizes = np.array([1, 2, 9, 9, 30, 5, 70, 150, 9, 600])
+    counts, gamma = rng.integers(1, 6, sizes.sum()), np.linspace(0.5, 2, len(sizes))
+    groups_of = lambda values: np.split(values, np.cumsum(sizes)[:-1])
+    z = np.concatenate([np.sort(rng.normal(size=size)) for size in sizes])
+    share = np.concatenate([c / c.sum() for c in groups_of(counts)])
+    spread = np.where(share < 1, share * (1 - share), 1)
+    u, v, s_const = share / spread, (1 - 2 * share) / spread, np.array([x.sum() for x in groups_of(share * share / spread)])
+    for pts, alone in ((svm.Points(z=z), [svm.Points(z=x) for x in groups_of(z)]),
+                       (svm.Points(u=u, v=v), [svm.Points(u=a, v=b, s_const=s) for a, b, s in zip(groups_of(u), groups_of(v), s_const)])):
+        alpha, scores, rho = svm.solve_many(pts, s_const, counts, sizes, gamma, 0.1, "rbf")
+        for own, c, g, found, score, offset in zip(alone, groups_of(counts), gamma, groups_of(alpha), groups_of(scores), rho):
+            weights, middle = svm.solve(own, c, 0.1, "rbf", g)
+            assert found == pytest.approx(weights, abs=1e-9) and offset == pytest.approx(middle, abs=1e-9)
+            assert score == pytest.approx(svm.decision(own, weights, middle, "rbf", g), abs=1e-9)
