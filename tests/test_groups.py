@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loginrisk.functions import groups, svm
+from loginrisk.functions import forest, groups, svm
 from loginrisk.operators import iforest, ocsvm
 
 
@@ -52,3 +52,14 @@ def test_svms_solved_in_step_are_those_solved_alone():
             weights, middle = svm.solve(own, c, 0.1, "rbf", g)
             assert found == pytest.approx(weights, abs=1e-9) and offset == pytest.approx(middle, abs=1e-9)
             assert score == pytest.approx(svm.decision(own, weights, middle, "rbf", g), abs=1e-9)
+
+
+def test_forests_grown_together_are_those_grown_alone():
+    rng = np.random.default_rng(5)
+    sizes, seeds = np.array([1, 2, 9, 40, 3, 1, 120]), [11, 12, 13, 14, 15, 16, 17]
+    values = [np.sort(rng.normal(size=size)) for size in sizes]
+    counts = [rng.integers(1, 3, size) for size in sizes]
+    together = forest.fit_numbers(np.concatenate(values), np.concatenate(counts), sizes, 100, seeds)
+    for v, c, seed, (cuts, scores) in zip(values, counts, seeds, together, strict=True):
+        alone = forest.fit_numeric(v, np.cumsum(c), int(c.sum()), 100, 256, seed)
+        assert np.array_equal(cuts, alone[0]) and np.array_equal(scores, alone[1])
